@@ -116,3 +116,46 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = write_table(parsed, f"{out}/parsed")
     write_table(parsed.filter(~F.col("valid")), f"{out}/quarantine")
     return parsed
+
+
+# Reference SQL (DuckDB) for the repayment jobs; tests compare each job with it.
+_LATEST_SQL = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, lower(trim(status)) AS st,
+           row_number() OVER (PARTITION BY loan_id, installment_no
+                              ORDER BY recorded_at DESC, days_past_due DESC NULLS LAST,
+                                       lower(trim(status)) DESC, load_batch) AS rn
+    FROM repayments) WHERE rn = 1)
+"""
+
+LOAN_OUTCOME_LABELS_SQL = f"""
+WITH {_LATEST_SQL},
+per AS (SELECT loan_id, count(*) AS n, count(*) FILTER (WHERE st = 'missed') AS missed,
+               max(days_past_due) AS worst FROM latest WHERE installment_no BETWEEN 1 AND 12 GROUP BY loan_id)
+SELECT l.loan_id, CAST(coalesce(p.n, 0) AS INTEGER) AS installments,
+       CAST(coalesce(p.missed, 0) AS INTEGER) AS missed, CAST(p.worst AS INTEGER) AS worst_dpd,
+       CAST(CASE WHEN p.worst IS NULL THEN NULL WHEN p.worst >= 14 THEN 1 WHEN p.worst <= 0 THEN 0 ELSE -1 END
+            AS INTEGER) AS label
+FROM loan_book l LEFT JOIN per p ON l.loan_id = p.loan_id
+"""
+
+REPAYMENT_DELINQUENCY_BY_DUE_MONTH_SQL = f"""
+WITH {_LATEST_SQL}
+SELECT strftime(due_date, '%Y-%m') AS due_month, count(*) AS installments,
+       count(*) FILTER (WHERE days_past_due >= 1) AS dpd_1, count(*) FILTER (WHERE days_past_due >= 30) AS dpd_30,
+       count(*) FILTER (WHERE days_past_due >= 90) AS dpd_90, count(*) FILTER (WHERE st = 'missed') AS missed,
+       sum(amount_due) AS amount_due, sum(coalesce(amount_paid, 0)) AS amount_paid,
+       CASE WHEN sum(amount_due) = 0 THEN NULL ELSE sum(coalesce(amount_paid, 0)) / sum(amount_due) END
+         AS paid_ratio
+FROM latest GROUP BY due_month
+"""
+
+HOT_BRANCH_DELINQUENCY_SQL = f"""
+WITH {_LATEST_SQL},
+agg AS (SELECT branch_id, count(*) AS installments, count(DISTINCT loan_id) AS loans,
+               count(*) FILTER (WHERE days_past_due >= 30) AS dpd_30 FROM latest GROUP BY branch_id)
+SELECT a.branch_id, b.branch_name, a.installments, a.loans, a.dpd_30, a.dpd_30 / a.installments AS dpd_30_rate,
+       a.installments / sum(a.installments) OVER () AS book_share
+FROM agg a LEFT JOIN branches b ON a.branch_id = b.branch_id
+"""

@@ -210,3 +210,15 @@ def vif_prune(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> Dat
     rows = S.vif_prune(g, cols, threshold)
     return spark.createDataFrame([(r["feature"], r["dropped"], r["step"], float(r["vif"])) for r in rows],
                                  "feature string, dropped boolean, step int, vif double")
+
+
+# Reference SQL (DuckDB) for the split: the same md5 order within each label.
+STRATIFIED_SPLIT_SQL = """
+WITH dev AS (
+  SELECT loan_id, CAST(CASE WHEN reported_dpd >= 14 THEN 1 ELSE 0 END AS INTEGER) AS label FROM loan_book
+  WHERE applied_at < TIMESTAMPTZ '2021-07-01 00:00:00+00' AND (reported_dpd >= 14 OR reported_dpd <= 0)),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('123:' || CAST(loan_id AS VARCHAR)), loan_id)
+                AS rn,
+             count(*) OVER (PARTITION BY label) AS n FROM dev)
+SELECT loan_id, label, CASE WHEN rn <= (3 * n + 5) // 10 THEN 'test' ELSE 'train' END AS sample_type FROM r
+"""

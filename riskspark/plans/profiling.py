@@ -13,7 +13,7 @@ from riskspark.sources.tables import SchemaMismatch, read_table
 from riskspark.operators.joins import small_side
 
 
-def label_from_dpd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dpd_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's bad (1), good (0) or indeterminate (-1) label from its reported DPD."""
     lb = loan_book(spark, data_dir)
     return lb.select("loan_id", "reported_dpd", label_from_dpd("reported_dpd").alias("label"))
@@ -151,3 +151,59 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
             v = F.when(~v.isin(*SENTINELS), v)
         cols[f] = v
     return P.approx_quantiles(lb, cols, [round(0.1 * k, 1) for k in range(1, 10)])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above; tests compare each job with it.
+_LABEL_SQL = ("CASE WHEN reported_dpd IS NULL THEN NULL WHEN reported_dpd >= 14 THEN 1 "
+              "WHEN reported_dpd <= 0 THEN 0 ELSE -1 END")
+_MONTH_SQL = "strftime(applied_at AT TIME ZONE 'UTC', '%Y-%m')"
+
+DPD_LABELS_SQL = f"SELECT loan_id, reported_dpd, CAST({_LABEL_SQL} AS INTEGER) AS label FROM loan_book"
+
+BAD_RATE_BY_MONTH_SQL = f"""
+WITH l AS (SELECT {_MONTH_SQL} AS month, {_LABEL_SQL} AS label FROM loan_book)
+SELECT month, count(*) AS cnt, CAST(sum(label) AS BIGINT) AS bad, sum(label) / count(*) AS bad_rate
+FROM l WHERE label IN (0, 1) GROUP BY month
+"""
+
+BAD_RATE_BY_BRANCH_MONTH_SQL = f"""
+WITH l AS (SELECT branch_id, {_MONTH_SQL} AS month, {_LABEL_SQL} AS label FROM loan_book
+           WHERE applied_at IS NOT NULL)
+SELECT b.region, l.branch_id, l.month, count(*) AS cnt, CAST(sum(l.label) AS BIGINT) AS bad,
+       sum(l.label) / count(*) AS bad_rate
+FROM l LEFT JOIN branches b ON l.branch_id = b.branch_id
+WHERE l.label IN (0, 1) GROUP BY b.region, l.branch_id, l.month
+"""
+
+BAD_RATE_BY_COHORT_SQL = f"""
+WITH l AS (
+  SELECT CASE WHEN applied_at < TIMESTAMPTZ '2021-07-01 00:00:00+00' THEN 'dev' ELSE 'oot' END AS cohort,
+         NULLIF(upper(trim(product)), '') AS product, {_LABEL_SQL} AS label
+  FROM loan_book WHERE applied_at IS NOT NULL),
+k AS (SELECT * FROM l WHERE label IN (0, 1))
+SELECT cohort, product, count(*) AS cnt, CAST(sum(label) AS BIGINT) AS bad,
+       CAST(count(*) - sum(label) AS BIGINT) AS good, sum(label) / count(*) AS bad_rate
+FROM k GROUP BY cohort, product
+UNION ALL
+SELECT cohort, 'ALL', count(*), CAST(sum(label) AS BIGINT), CAST(count(*) - sum(label) AS BIGINT),
+       sum(label) / count(*)
+FROM k GROUP BY cohort
+"""
+
+
+def _missing_sql() -> str:
+    from riskspark.sources.tables import LOAN_BOOK
+    parts = []
+    for f in LOAN_BOOK.fields:
+        if f.name in PROFILE_EXCLUDE:
+            continue
+        cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
+        parts.append(f"SELECT '{f.name}' AS feature, count(*) FILTER (WHERE {cond}) AS missing_cnt, "
+                     f"count(*) AS total FROM loan_book")
+    body = "\nUNION ALL\n".join(parts)
+    return (f"WITH m AS (\n{body}\n)\nSELECT feature, missing_cnt, total, missing_cnt / total AS missing_rate, "
+            f"missing_cnt / total >= 0.95 AS dropped FROM m")
+
+
+MISSING_RATE_SQL = _missing_sql()

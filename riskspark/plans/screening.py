@@ -76,3 +76,49 @@ def feature_psi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     d = F.coalesce(F.col("d"), F.lit(0.0))
     res = j.groupBy("variable", "month").agg(F.first("rows").alias("rows"), F.sum(W.psi_term(d, o)).alias("psi"))
     return res.select("variable", "month", F.col("rows").cast(T.LongType()), "psi")
+
+
+def _value_case(kind: str) -> str:
+    from riskspark.sources.tables import LOAN_BOOK
+    from pyspark.sql import types as T2
+    cols = [f.name for f in LOAN_BOOK.fields
+            if (kind == "num" and isinstance(f.dataType, (T2.DoubleType, T2.IntegerType)))
+            or (kind == "txt" and isinstance(f.dataType, T2.StringType))]
+    cast = "CAST(d.{c} AS DOUBLE)" if kind == "num" else "d.{c}"
+    return "CASE b.variable " + " ".join(f"WHEN '{c}' THEN {cast.format(c=c)}" for c in cols) + " END"
+
+
+# Reference SQL (DuckDB) for the WOE table on agreed bins.
+WOE_TABLE_SQL = f"""
+WITH dev AS (
+  SELECT *, CASE WHEN reported_dpd >= 14 THEN 1 ELSE 0 END AS y FROM loan_book
+  WHERE applied_at < TIMESTAMPTZ '2021-07-01 00:00:00+00' AND (reported_dpd >= 14 OR reported_dpd <= 0)),
+v AS (
+  SELECT b.variable, b.breaks, b.special_values, b.groups, d.y,
+         {_value_case('num')} AS num, NULLIF(upper(trim({_value_case('txt')})), '') AS txt
+  FROM dev d, bin_breaks b),
+binned AS (
+  SELECT variable, y,
+    CASE WHEN groups IS NULL THEN
+      CASE WHEN num IS NULL OR isnan(num) THEN 'missing'
+           WHEN list_contains(special_values, num) THEN CAST(num AS VARCHAR)
+           ELSE '[' || CAST(list_concat(['-inf'::DOUBLE], breaks, ['inf'::DOUBLE])
+                            [len(list_filter(breaks, lambda x: x <= num)) + 1] AS VARCHAR)
+                || ',' || CAST(list_concat(['-inf'::DOUBLE], breaks, ['inf'::DOUBLE])
+                            [len(list_filter(breaks, lambda x: x <= num)) + 2] AS VARCHAR) || ')' END
+    ELSE
+      CASE WHEN txt IS NULL THEN 'missing'
+           ELSE coalesce(list_filter(groups, lambda g: list_contains(
+                   list_transform(string_split(g, '%,%'), lambda m: upper(trim(m))), txt))[1], txt) END
+    END AS bin
+  FROM v),
+c AS (SELECT variable, bin, count(*) AS count, count(*) FILTER (WHERE y = 0) AS good,
+             count(*) FILTER (WHERE y = 1) AS bad FROM binned GROUP BY variable, bin),
+a AS (SELECT *, CASE WHEN good = 0 THEN 0.9 ELSE good END AS ga, CASE WHEN bad = 0 THEN 0.9 ELSE bad END AS ba
+      FROM c),
+s AS (SELECT *, ba / sum(ba) OVER (PARTITION BY variable) AS db, ga / sum(ga) OVER (PARTITION BY variable) AS dg,
+             count / sum(count) OVER (PARTITION BY variable) AS count_distr FROM a)
+SELECT variable, bin, count, count_distr, good, bad, bad / count AS badprob, ln(db / dg) AS woe,
+       (db - dg) * ln(db / dg) AS bin_iv, sum((db - dg) * ln(db / dg)) OVER (PARTITION BY variable) AS total_iv
+FROM s
+"""

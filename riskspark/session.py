@@ -49,6 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if ctx_dir.isDefined():
         return os.path.dirname(ctx_dir.get().rstrip("/"))
+    if spark.sparkContext.master.startswith("local"):
+        # a single-machine session has no cluster: its own temporary folder is shared
+        import tempfile
+        local = tempfile.mkdtemp(prefix="riskspark-")
+        spark.conf.set(OUTPUT_DIR_CONF, local)
+        return local
     raise ValueError(
         "No shared folder configured: set spark.checkpoint.dir (or riskspark.output.dir) "
         "to a folder every executor can reach."
