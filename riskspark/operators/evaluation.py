@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from riskspark.functions.bins import collect_small
 from riskspark.functions.columns import col_of
-from riskspark.operators.joins import small_side
 
 GAINS_EPS = 0.001  # smoothing of the per-band IV in gains tables
 
@@ -63,7 +62,8 @@ def cumulative(counts: DataFrame, by: list[str] | None = None, buckets: int = 64
         F.sum("_tb").over(w_grp).alias("total_bad"),
         F.sum("_tg").over(w_grp).alias("total_good"),
     )
-    j = c.join(small_side(off, 2_000_000), [*by, "_bucket"])
+    # groups x buckets rows: AQE sees its real size after the shuffle and broadcasts it
+    j = c.join(off, [*by, "_bucket"])
     return j.select(*by, "score", "bad", "good",
                     (F.col("_ob") + F.col("_cb")).alias("cum_bad"),
                     (F.col("_og") + F.col("_cg")).alias("cum_good"),
