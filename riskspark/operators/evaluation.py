@@ -39,6 +39,23 @@ def _bucket_edges(counts: DataFrame, buckets: int) -> list[float]:
     return sorted(set(float(x) for x in (row["e"] or []) if x is not None))
 
 
+def bucket_index(df: DataFrame, col: str, edges: list[float], out: str) -> DataFrame:
+    """Add ``out``: the index of the left-closed range of ``col`` among sorted ``edges``
+    (a value on an edge goes up). A JVM binary search per row, so thousands of edges
+    cost a dozen comparisons."""
+    from pyspark.ml.feature import Bucketizer
+    import math as _m
+
+    inner = sorted(set(float(e) for e in edges if _m.isfinite(e)))
+    if not inner:
+        return df.withColumn(out, F.lit(0))
+    splits = [-_m.inf, *inner, _m.inf]
+    tmp = f"{out}_v"
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    res = b.transform(df.withColumn(tmp, F.col(col).cast(T.DoubleType())))
+    return res.withColumn(out, F.col(out).cast(T.IntegerType())).drop(tmp)
+
+
 def cumulative(counts: DataFrame, by: list[str] | None = None, buckets: int = 64) -> DataFrame:
     """Add running totals in ascending score order within each group.
 
@@ -47,9 +64,7 @@ def cumulative(counts: DataFrame, by: list[str] | None = None, buckets: int = 64
     """
     by = by or []
     edges = _bucket_edges(counts, buckets)
-    arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
-    s = F.col("score").cast(T.DoubleType())
-    c = counts.withColumn("_bucket", F.size(F.filter(arr, lambda x: x < s)))
+    c = bucket_index(counts, "score", edges, "_bucket")
     w_in = Window.partitionBy(*by, "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
     c = c.withColumn("_cb", F.sum("bad").over(w_in)).withColumn("_cg", F.sum("good").over(w_in))
     tot = c.groupBy(*by, "_bucket").agg(F.sum("bad").alias("_tb"), F.sum("good").alias("_tg"))
@@ -121,9 +136,8 @@ def auc_ks_approx(df: DataFrame, score: str | Column, label: str, buckets: int =
     probs = [i / buckets for i in range(1, buckets)]
     edges = rows.agg(F.percentile_approx("score", probs, accuracy).alias("e")).collect()[0]["e"] or []
     edges = sorted(set(float(e) for e in edges))
-    arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
-    # the bucket is a monotone function of the score: scores equal to an edge go below it
-    hist = rows.groupBy(F.size(F.filter(arr, lambda x: x < F.col("score"))).alias("score")).agg(
+    # the bucket is a monotone function of the score, so ordering buckets orders scores
+    hist = bucket_index(rows, "score", edges, "_b").groupBy(F.col("_b").alias("score")).agg(
         F.count_if(F.col("label") == 1).alias("bad"), F.count_if(F.col("label") == 0).alias("good"))
     return auc_ks_from_cumulative(cumulative(hist, [], buckets=1), []).select("cnt", "bad", "auc", "ks")
 

@@ -40,15 +40,15 @@ def woe_from_counts(counts: DataFrame, by: list[str] | None = None) -> DataFrame
     w = Window.partitionBy(*keys)
     good_a = F.when(F.col("good") == 0, F.lit(ZERO_COUNT)).otherwise(F.col("good").cast("double"))
     bad_a = F.when(F.col("bad") == 0, F.lit(ZERO_COUNT)).otherwise(F.col("bad").cast("double"))
-    out = (counts
-           .withColumn("_g", good_a).withColumn("_b", bad_a)
-           .withColumn("_db", F.col("_b") / F.sum("_b").over(w))
-           .withColumn("_dg", F.col("_g") / F.sum("_g").over(w))
-           .withColumn("count_distr", F.col("count") / F.sum("count").over(w))
-           .withColumn("badprob", F.try_divide(F.col("bad"), F.col("count")))
-           .withColumn("woe", F.log(F.col("_db") / F.col("_dg")))
-           .withColumn("bin_iv", (F.col("_db") - F.col("_dg")) * F.col("woe")))
-    out = out.withColumn("total_iv", F.sum("bin_iv").over(w))
+    base = counts.select("*", good_a.alias("_g"), bad_a.alias("_b"))
+    db = F.col("_b") / F.sum("_b").over(w)
+    dg = F.col("_g") / F.sum("_g").over(w)
+    step = base.select("*", db.alias("_db"), dg.alias("_dg"),
+                       (F.col("count") / F.sum("count").over(w)).alias("count_distr"),
+                       F.try_divide(F.col("bad"), F.col("count")).alias("badprob"))
+    woe = F.log(F.col("_db") / F.col("_dg"))
+    step = step.select("*", woe.alias("woe"), ((F.col("_db") - F.col("_dg")) * woe).alias("bin_iv"))
+    out = step.select("*", F.sum("bin_iv").over(w).alias("total_iv"))
     return out.drop("_g", "_b", "_db", "_dg")
 
 

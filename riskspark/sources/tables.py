@@ -95,15 +95,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_VALIDATED: dict[tuple, T.StructType] = {}
+
+
+def _file_schema(spark: SparkSession, path: str, wanted: T.StructType, name: str) -> T.StructType:
+    """The table's footer schema, checked once per path and modification time."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (path, fs.getFileStatus(p).getModificationTime(), wanted.json())
+    if key not in _VALIDATED:
+        found = spark.read.parquet(path).schema
+        check_schema(found, wanted, name)
+        _VALIDATED[key] = found
+    return _VALIDATED[key]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, validated against its declared schema.
 
     The check runs on the footer schema only, so a mistyped table fails before any
-    task reads rows. Timestamps without a zone are accepted and cast to instants.
+    task reads rows; later reads of the same files reuse the checked schema instead
+    of inferring it again. Timestamps without a zone are accepted and cast to instants.
     """
     wanted = schema if schema is not None else SCHEMAS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    check_schema(df.schema, wanted, name)
+    path = table_path(data_dir, name)
+    found = _file_schema(spark, path, wanted, name)
+    df = spark.read.schema(found).parquet(path)
     cols = []
     got = {f.name: f.dataType for f in df.schema.fields}
     for field in wanted.fields:
