@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskspark.functions.columns import clean_code, col_of, nan_to_null
+from riskspark.functions import sqltext as Q
+from riskspark.functions.columns import col_of
 
 MISSING = "missing"
 GROUP_SEP = "%,%"
@@ -89,54 +90,52 @@ class BinSpec:
             r["bin_id"] = i
         return rows
 
-    def value(self, df_col: Column | None = None) -> Column:
-        """The cleaned input value: double with NaN as NULL, or trimmed upper-cased text."""
-        c = df_col if df_col is not None else col_of(self.source)
-        if self.is_numeric:
-            return nan_to_null(c.cast(T.DoubleType()))
-        return clean_code(c)
+    def value_sql(self) -> str:
+        """SQL of the cleaned input value: double with NaN as NULL, or trimmed upper-cased text."""
+        return Q.clean_double(self.source) if self.is_numeric else Q.clean_code(self.source)
 
-    def label_expr(self, df_col: Column | None = None) -> Column:
-        """Bin label of the value. Unknown categories keep their own text as label."""
-        v = self.value(df_col)
-        expr = F.when(v.isNull(), F.lit(MISSING))
-        for sv in self.special_values:
-            expr = expr.when(v == F.lit(float(sv)), F.lit(fmt_number(sv)))
+    def value(self) -> Column:
+        return F.expr(self.value_sql())
+
+    def _case(self, result_of) -> str:
+        """``CASE`` over the bins; ``result_of(label)`` gives each bin's SQL result."""
+        v = self.value_sql()
+        parts = [f"WHEN {v} IS NULL THEN {result_of(MISSING)}"]
+        for sv in (self.special_values if self.is_numeric else ()):
+            parts.append(f"WHEN {v} = {Q.number(sv)} THEN {result_of(fmt_number(sv))}")
         if self.is_numeric:
             ivs = self.intervals()
             for lo, hi in ivs[:-1]:
-                expr = expr.when(v < F.lit(hi), F.lit(interval_label(lo, hi)))
+                parts.append(f"WHEN {v} < {Q.number(hi)} THEN {result_of(interval_label(lo, hi))}")
             lo, hi = ivs[-1]
-            return expr.otherwise(F.lit(interval_label(lo, hi)))
+            return "CASE " + " ".join(parts) + f" ELSE {result_of(interval_label(lo, hi))} END"
         for label, members in self.group_members():
-            expr = expr.when(v.isin(members), F.lit(label))
-        return expr.otherwise(v)
+            if members:
+                parts.append(f"WHEN {Q.in_list(v, members)} THEN {result_of(label)}")
+        return "CASE " + " ".join(parts) + " ELSE {other} END"
 
-    def lookup_expr(self, values: dict[str, float], default: float = 0.0,
-                    df_col: Column | None = None) -> Column:
-        """Map the value's bin to a number (a WOE or points); unseen bins get ``default``."""
-        v = self.value(df_col)
-        d = F.lit(float(default))
-
-        def val(label: str) -> Column:
-            return F.lit(float(values[label])) if label in values else d
+    def label_expr(self) -> Column:
+        """Bin label of the value. Unknown categories keep their own text as label."""
+        sql = self._case(Q.string)
+        return F.expr(sql.replace("{other}", self.value_sql()) if not self.is_numeric else sql)
 
-        expr = F.when(v.isNull(), val(MISSING))
-        for sv in self.special_values:
-            expr = expr.when(v == F.lit(float(sv)), val(fmt_number(sv)))
-        if self.is_numeric:
-            ivs = self.intervals()
-            for lo, hi in ivs[:-1]:
-                expr = expr.when(v < F.lit(hi), val(interval_label(lo, hi)))
-            lo, hi = ivs[-1]
-            return expr.otherwise(val(interval_label(lo, hi)))
-        for label, members in self.group_members():
-            expr = expr.when(v.isin(members), val(label))
-        # Categories outside the agreed groups may still have a fitted bin of their own.
-        extra = {k: x for k, x in values.items() if k not in {b["bin"] for b in self.bins()}}
-        for label, x in extra.items():
-            expr = expr.when(v == F.lit(label), F.lit(float(x)))
-        return expr.otherwise(d)
+    def lookup_expr(self, values: dict[str, float], default: float = 0.0) -> Column:
+        """Map the value's bin to a number (a WOE or points); unseen bins get ``default``."""
+        def result_of(label: str) -> str:
+            return Q.number(values.get(label, default))
+
+        sql = self._case(result_of)
+        if not self.is_numeric:
+            known = {b["bin"] for b in self.bins()}
+            # categories outside the agreed groups may still have a fitted bin of their own
+            extra = [(k, x) for k, x in values.items() if k not in known]
+            other = Q.number(default)
+            if extra:
+                v = self.value_sql()
+                other = ("CASE " + " ".join(f"WHEN {v} = {Q.string(k)} THEN {Q.number(x)}" for k, x in extra)
+                         + f" ELSE {Q.number(default)} END")
+            sql = sql.replace("{other}", other)
+        return F.expr(sql)
 
 
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskspark.functions import sqltext as Q
 from riskspark.functions.bins import GROUP_SEP, MISSING, BinSpec, collect_small, fmt_number
 from riskspark.functions.columns import clean_code, col_of, nan_to_null
 from riskspark.functions.scale import ScoreScale, trunc_toward_zero
@@ -112,48 +113,48 @@ def compile_card(rules: DataFrame, max_rows: int = 100_000) -> tuple[int, list[C
     return intercept, out
 
 
-def points_expr(var: CardVariable, value: Column, numeric: bool) -> Column:
-    """Points of one variable for a cleaned input value.
+def points_sql(var: CardVariable, value: str, numeric: bool) -> str:
+    """SQL of one variable's points for a cleaned input value (SQL text).
 
     Missing input takes the missing bin (else 0); special values match before
     intervals; sentinels without a bin of their own and unmatched values score 0.
     """
     missing = [r for r in var.rules if r.kind == "missing"]
-    expr = F.when(value.isNull(), F.lit(missing[0].score if missing else 0))
+    parts = [f"WHEN {value} IS NULL THEN {missing[0].score if missing else 0}"]
     if numeric:
         specials = [r for r in var.rules if r.kind == "special"]
         for r in specials:
-            expr = expr.when(value == F.lit(float(r.special_value)), F.lit(r.score))
+            parts.append(f"WHEN {value} = {Q.number(r.special_value)} THEN {r.score}")
         own = {float(r.special_value) for r in specials}
         for s in SENTINELS:
             if s not in own:
-                expr = expr.when(value == F.lit(s), F.lit(0))
+                parts.append(f"WHEN {value} = {Q.number(s)} THEN 0")
         for r in var.rules:
             if r.kind == "interval":
-                lo, hi = r.lower, r.upper
-                cond = F.lit(True)
-                if lo is not None and not (math.isinf(lo) and lo < 0):
-                    cond = cond & (value >= F.lit(lo))
-                if hi is not None and not (math.isinf(hi) and hi > 0):
-                    cond = cond & (value < F.lit(hi))
-                expr = expr.when(cond, F.lit(r.score))
+                conds = []
+                if r.lower is not None and not (math.isinf(r.lower) and r.lower < 0):
+                    conds.append(f"{value} >= {Q.number(r.lower)}")
+                if r.upper is not None and not (math.isinf(r.upper) and r.upper > 0):
+                    conds.append(f"{value} < {Q.number(r.upper)}")
+                parts.append(f"WHEN {' AND '.join(conds) or 'true'} THEN {r.score}")
     else:
         for r in var.rules:
-            if r.kind == "category":
-                expr = expr.when(value.isin(list(r.members)), F.lit(r.score))
-    return expr.otherwise(F.lit(0)).cast(T.LongType())
+            if r.kind == "category" and r.members:
+                parts.append(f"WHEN {Q.in_list(value, list(r.members))} THEN {r.score}")
+    return "CAST(CASE " + " ".join(parts) + " ELSE 0 END AS BIGINT)"
 
 
-def card_value(df: DataFrame, variable: str) -> tuple[Column, bool]:
-    """The cleaned input of a card variable and whether it is numeric.
+def points_expr(var: CardVariable, value_sql: str, numeric: bool) -> Column:
+    return F.expr(points_sql(var, value_sql, numeric))
 
-    Numeric columns become doubles with NaN as NULL; text is trimmed and
-    upper-cased; text columns holding numbers are parsed with ``try_cast``.
-    """
+
+def card_value(df: DataFrame, variable: str) -> tuple[str, bool]:
+    """SQL of the cleaned input of a card variable and whether it is numeric:
+    doubles with NaN as NULL, or trimmed upper-cased text."""
     dtype = df.schema[variable].dataType
     if isinstance(dtype, T.NumericType):
-        return nan_to_null(col_of(variable).cast(T.DoubleType())), True
-    return clean_code(variable), False
+        return Q.clean_double(variable), True
+    return Q.clean_code(variable), False
 
 
 def apply_card(df: DataFrame, intercept: int, variables: list[CardVariable], keep: list[str],
@@ -161,27 +162,25 @@ def apply_card(df: DataFrame, intercept: int, variables: list[CardVariable], kee
     """``keep.., var_score_list, model_score``: intercept first, then each variable's points."""
     pts = []
     for v in variables:
-        if numeric_text:
-            value, numeric = _text_input(df, v)
-        else:
-            value, numeric = card_value(df, v.variable)
-        pts.append(points_expr(v, value, numeric))
-    lst = F.array(F.lit(intercept).cast(T.LongType()), *pts)
+        value, numeric = _text_input(df, v) if numeric_text else card_value(df, v.variable)
+        pts.append(points_sql(v, value, numeric))
+    lst = F.expr(f"array(CAST({int(intercept)} AS BIGINT), {', '.join(pts)})" if pts
+                 else f"array(CAST({int(intercept)} AS BIGINT))")
     total = F.aggregate(lst, F.lit(0).cast(T.LongType()), lambda a, x: a + x)
     return df.select(*[col_of(k) for k in keep], lst.alias("var_score_list"), total.alias("model_score"))
 
 
-def _text_input(df: DataFrame, v: CardVariable) -> tuple[Column, bool]:
+def _text_input(df: DataFrame, v: CardVariable) -> tuple[str, bool]:
     """For request inputs: a variable is numeric if its card has no category bins."""
     numeric = not any(r.kind == "category" for r in v.rules)
-    dtype = df.schema[v.variable].dataType if v.variable in df.columns else None
-    if dtype is None:
-        return F.lit(None).cast(T.DoubleType() if numeric else T.StringType()), numeric
+    if v.variable not in df.columns:
+        return ("CAST(NULL AS DOUBLE)" if numeric else "CAST(NULL AS STRING)"), numeric
+    dtype = df.schema[v.variable].dataType
     if numeric:
         if isinstance(dtype, T.NumericType):
-            return nan_to_null(col_of(v.variable).cast(T.DoubleType())), True
-        return nan_to_null(col_of(v.variable).try_cast(T.DoubleType())), True
-    return clean_code(v.variable), False
+            return Q.clean_double(v.variable), True
+        return Q.parse_double(v.variable), True
+    return Q.clean_code(v.variable), False
 
 
 def band_label_expr(value: Column, edges: list[float]) -> Column:
