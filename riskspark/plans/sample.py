@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskspark.functions.bins import BinSpec, specs_from_table
-from riskspark.functions.columns import clean_code, clean_double, cohort, label_from_dpd
+from riskspark.functions import sqltext as Q
+from riskspark.functions.columns import BAD_DPD, GOOD_DPD, INDETERMINATE, cohort
 from riskspark.sources.tables import LOAN_BOOK, read_table
 
 NUMERIC_FEATURES = [
@@ -33,18 +34,24 @@ def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan book with ``label`` and ``cohort``; doubles with NaN as NULL, codes
-    trimmed and upper-cased (blank as NULL). Sentinels are kept as values."""
+    trimmed and upper-cased (blank as NULL). Sentinels are kept as values.
+
+    The projection is written as SQL text so it is parsed in one call.
+    """
     lb = loan_book(spark, data_dir)
     types = {f.name: f.dataType for f in LOAN_BOOK.fields}
-    cols = []
+    exprs = []
     for name in lb.columns:
         if isinstance(types[name], T.DoubleType):
-            cols.append(clean_double(name).alias(name))
+            exprs.append(f"{Q.clean_double(name)} AS {Q.ident(name)}")
         elif name in CODE_FEATURES:
-            cols.append(clean_code(name).alias(name))
+            exprs.append(f"{Q.clean_code(name)} AS {Q.ident(name)}")
         else:
-            cols.append(F.col(name))
-    return lb.select(*cols, label_from_dpd("reported_dpd").alias("label"), cohort("applied_at").alias("cohort"))
+            exprs.append(Q.ident(name))
+    dpd = Q.ident("reported_dpd")
+    exprs.append(f"CAST(CASE WHEN {dpd} IS NULL THEN NULL WHEN {dpd} >= {BAD_DPD} THEN 1 "
+                 f"WHEN {dpd} <= {GOOD_DPD} THEN 0 ELSE {INDETERMINATE} END AS INT) AS label")
+    return lb.selectExpr(*exprs).withColumn("cohort", cohort("applied_at"))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
