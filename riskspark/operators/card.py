@@ -113,11 +113,13 @@ def compile_card(rules: DataFrame, max_rows: int = 100_000) -> tuple[int, list[C
     return intercept, out
 
 
-def points_sql(var: CardVariable, value: str, numeric: bool) -> str:
+def points_sql(var: CardVariable, value: str, numeric: bool, floor_at_zero: bool = False) -> str:
     """SQL of one variable's points for a cleaned input value (SQL text).
 
     Missing input takes the missing bin (else 0); special values match before
     intervals; sentinels without a bin of their own and unmatched values score 0.
+    With ``floor_at_zero`` an interval starting at ``-inf`` starts at 0 instead, so
+    negative values score 0 (the behaviour of scorers that rewrite ``-inf`` as 0).
     """
     missing = [r for r in var.rules if r.kind == "missing"]
     parts = [f"WHEN {value} IS NULL THEN {missing[0].score if missing else 0}"]
@@ -132,8 +134,11 @@ def points_sql(var: CardVariable, value: str, numeric: bool) -> str:
         for r in var.rules:
             if r.kind == "interval":
                 conds = []
-                if r.lower is not None and not (math.isinf(r.lower) and r.lower < 0):
-                    conds.append(f"{value} >= {Q.number(r.lower)}")
+                lower = r.lower
+                if floor_at_zero and lower is not None and math.isinf(lower) and lower < 0:
+                    lower = 0.0
+                if lower is not None and not (math.isinf(lower) and lower < 0):
+                    conds.append(f"{value} >= {Q.number(lower)}")
                 if r.upper is not None and not (math.isinf(r.upper) and r.upper > 0):
                     conds.append(f"{value} < {Q.number(r.upper)}")
                 parts.append(f"WHEN {' AND '.join(conds) or 'true'} THEN {r.score}")
@@ -158,12 +163,12 @@ def card_value(df: DataFrame, variable: str) -> tuple[str, bool]:
 
 
 def apply_card(df: DataFrame, intercept: int, variables: list[CardVariable], keep: list[str],
-               numeric_text: bool = False) -> DataFrame:
+               numeric_text: bool = False, floor_at_zero: bool = False) -> DataFrame:
     """``keep.., var_score_list, model_score``: intercept first, then each variable's points."""
     pts = []
     for v in variables:
         value, numeric = _text_input(df, v) if numeric_text else card_value(df, v.variable)
-        pts.append(points_sql(v, value, numeric))
+        pts.append(points_sql(v, value, numeric, floor_at_zero))
     lst = F.expr(f"array(CAST({int(intercept)} AS BIGINT), {', '.join(pts)})" if pts
                  else f"array(CAST({int(intercept)} AS BIGINT))")
     total = F.aggregate(lst, F.lit(0).cast(T.LongType()), lambda a, x: a + x)

@@ -31,12 +31,26 @@ def score_counts(df: DataFrame, score: str | Column, label: str, by: list[str] |
         F.count_if(y == 1).alias("bad"), F.count_if(y == 0).alias("good"))
 
 
-def _bucket_edges(counts: DataFrame, buckets: int) -> list[float]:
-    if buckets <= 1:
+ROWS_PER_BUCKET = 2_000_000  # distinct scores per running-sum task, at most (about)
+MAX_BUCKETS = 1024
+
+
+def _bucket_edges(counts: DataFrame, buckets: int | None) -> list[float]:
+    """Range-bucket edges over the distinct scores. With ``buckets=None`` the count
+    grows with the number of distinct scores (64 up to 1024), from one pass that
+    returns both the count and fine quantiles."""
+    if buckets is not None and buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx(F.col("score").cast(T.DoubleType()), probs, 1000).alias("e")).collect()[0]
-    return sorted(set(float(x) for x in (row["e"] or []) if x is not None))
+    fine = buckets or MAX_BUCKETS
+    probs = [i / fine for i in range(1, fine)]
+    row = counts.agg(F.percentile_approx(F.col("score").cast(T.DoubleType()), probs, 10 * fine).alias("e"),
+                     F.count(F.lit(1)).alias("n")).collect()[0]
+    edges = [float(x) for x in (row["e"] or []) if x is not None]
+    if buckets is None and edges:
+        want = min(MAX_BUCKETS, max(64, -(-int(row["n"]) // ROWS_PER_BUCKET)))
+        step = max(1, MAX_BUCKETS // want)
+        edges = edges[step - 1::step]
+    return sorted(set(edges))
 
 
 def bucket_index(df: DataFrame, col: str, edges: list[float], out: str) -> DataFrame:
@@ -56,7 +70,7 @@ def bucket_index(df: DataFrame, col: str, edges: list[float], out: str) -> DataF
     return res.withColumn(out, F.col(out).cast(T.IntegerType())).drop(tmp)
 
 
-def cumulative(counts: DataFrame, by: list[str] | None = None, buckets: int = 64) -> DataFrame:
+def cumulative(counts: DataFrame, by: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Add running totals in ascending score order within each group.
 
     Adds ``cum_bad, cum_good`` (scores <= this one), and the group totals
@@ -113,7 +127,7 @@ def auc_ks_from_cumulative(cum: DataFrame, by: list[str] | None = None) -> DataF
 
 
 def auc_ks(df: DataFrame, score: str | Column, label: str, by: list[str] | None = None,
-           negate: bool = False, buckets: int = 64) -> DataFrame:
+           negate: bool = False, buckets: int | None = None) -> DataFrame:
     """Exact AUC and KS per group. With ``negate`` the score is a bad probability
     (higher is riskier) and is negated first."""
     s = -col_of(score) if negate else col_of(score)
@@ -142,10 +156,16 @@ def auc_ks_approx(df: DataFrame, score: str | Column, label: str, buckets: int =
     return auc_ks_from_cumulative(cumulative(hist, [], buckets=1), []).select("cnt", "bad", "auc", "ks")
 
 
-def gains_from_bands(banded: DataFrame, band_order: str = "band_no") -> DataFrame:
-    """Gains statistics over a small table ``band, band_no, good, bad`` (ascending band_no)."""
+def gains_from_bands(banded: DataFrame, band_order: str = "band_no", descending: bool = False) -> DataFrame:
+    """Gains statistics over a small table ``band, band_no, good, bad``.
+
+    Cumulative columns run from the lowest band, or from the highest with
+    ``descending`` (for probabilities, where high means risky). The table has a
+    handful of bands, so its windows run in one task.
+    """
     w_all = Window.partitionBy(F.lit(1))
-    w_cum = Window.partitionBy(F.lit(1)).orderBy(band_order).rowsBetween(Window.unboundedPreceding, 0)
+    order = F.desc(band_order) if descending else F.asc(band_order)
+    w_cum = Window.partitionBy(F.lit(1)).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     tb = F.sum("bad").over(w_all)
     tg = F.sum("good").over(w_all)
     n = tb + tg

@@ -6,8 +6,10 @@ backward step (remove the feature whose removal best improves the criterion).
 All candidates of a step are fitted together (one data pass per Newton iteration,
 see :mod:`riskspark.operators.logit`), warm-started from the current model.
 
-Criteria: ``aic`` and ``bic`` are minimised; ``prsquared`` is maximised (the best
-candidate is taken, not the worst). Ties go to the feature name first in order.
+Criteria: ``aic`` and ``bic`` are minimised; ``prsquared``, ``auc`` and ``ks``
+(in-sample, of the predicted bad probability) are maximised - the best candidate
+is taken, not the worst. AUC and KS of all candidates of a step come from one
+exact AUC/KS job over their predictions. Ties go to the feature name first.
 """
 
 from __future__ import annotations
@@ -16,13 +18,32 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskspark.operators.logit import LogitFit, fit_many
+from riskspark.operators.logit import LogitFit, fit_many, predict_column
 
-CRITERIA = {"aic": -1.0, "bic": -1.0, "prsquared": 1.0}  # sign: +1 means larger is better
+CRITERIA = {"aic": -1.0, "bic": -1.0, "prsquared": 1.0, "auc": 1.0, "ks": 1.0}  # +1: larger is better
+RANK_CRITERIA = ("auc", "ks")
 
 
-def _value(f: LogitFit, criterion: str, null_ll: float | None) -> float:
+def rank_scores(data: DataFrame, label: str, fits: dict[str, LogitFit], criterion: str) -> dict[str, float]:
+    """In-sample AUC or KS of every usable fit, from one job over all predictions."""
+    from riskspark.operators.evaluation import auc_ks
+
+    ok = {m: f for m, f in fits.items() if f.converged and not f.singular}
+    if not ok:
+        return {}
+    preds = F.array(*[F.struct(F.lit(m).alias("m"), predict_column(f).alias("p")) for m, f in ok.items()])
+    long = data.select(F.col(label).alias("_y"), F.explode(preds).alias("_c")).select(
+        "_y", F.col("_c.m").alias("_m"), F.col("_c.p").alias("_p"))
+    rows = auc_ks(long, "_p", "_y", ["_m"], negate=True).collect()
+    return {r["_m"]: (float(r[criterion]) if r[criterion] is not None else math.nan) for r in rows}
+
+
+def _value(f: LogitFit, criterion: str, null_ll: float | None, ranked: dict | None = None,
+           name: str | None = None) -> float:
+    if criterion in RANK_CRITERIA:
+        return (ranked or {}).get(name, math.nan)
     if criterion == "aic":
         return f.aic
     if criterion == "bic":
@@ -47,6 +68,12 @@ def _start(fit_: LogitFit | None) -> dict[str, float]:
     return {"const": float(fit_.coef[0]), **{k: float(v) for k, v in fit_.slopes().items()}}
 
 
+def current_value(data: DataFrame, label: str, fit_: LogitFit, criterion: str, null_ll: float | None) -> float:
+    if criterion in RANK_CRITERIA:
+        return rank_scores(data, label, {"current": fit_}, criterion).get("current", math.nan)
+    return _value(fit_, criterion, null_ll)
+
+
 @dataclass
 class StepResult:
     rows: list[dict]
@@ -62,13 +89,15 @@ def forward_step(data: DataFrame, label: str, selected: list[str], candidates: l
     models = {c: [*selected, c] for c in candidates}
     warm = _start(current)
     fits = fit_many(data, label, models, start={c: warm for c in candidates})
+    ranked = rank_scores(data, label, fits, criterion) if criterion in RANK_CRITERIA else None
     if current_score is None:
-        current_score = _value(current, criterion, null_ll) if current is not None else math.inf * -CRITERIA[criterion]
+        current_score = (current_value(data, label, current, criterion, null_ll) if current is not None
+                         else math.inf * -CRITERIA[criterion])
     rows, best = [], None
     for c in sorted(candidates):
         f = fits[c]
         ok = f.converged and not f.singular
-        score = _value(f, criterion, null_ll) if ok else math.nan
+        score = _value(f, criterion, null_ll, ranked, c) if ok else math.nan
         eligible = ok and all(v >= 0 for v in f.coef[1:])
         rows.append(dict(candidate=c, score=score, eligible=eligible))
         if eligible and (best is None or _better(score, best[1], criterion)):
@@ -86,13 +115,14 @@ def backward_step(data: DataFrame, label: str, selected: list[str], current: Log
     models = {r: [f for f in selected if f != r] for r in selected}
     warm = _start(current)
     fits = fit_many(data, label, models, start={r: warm for r in selected})
+    ranked = rank_scores(data, label, fits, criterion) if criterion in RANK_CRITERIA else None
     if current_score is None:
-        current_score = _value(current, criterion, null_ll)
+        current_score = current_value(data, label, current, criterion, null_ll)
     rows, best = [], None
     for r in sorted(selected):
         f = fits[r]
         ok = f.converged and not f.singular
-        score = _value(f, criterion, null_ll) if ok else math.nan
+        score = _value(f, criterion, null_ll, ranked, r) if ok else math.nan
         rows.append(dict(removed=r, score=score))
         if ok and (best is None or _better(score, best[1], criterion)):
             best = (r, score)
@@ -143,7 +173,8 @@ def select(data: DataFrame, label: str, candidates: list[str], start_features: l
     else:
         selected = list(start_features or [])
     current = fit_many(data, label, {"m": selected})["m"] if selected else None
-    score = _value(current, criterion, null_ll) if current is not None else math.inf * -CRITERIA[criterion]
+    score = (current_value(data, label, current, criterion, null_ll) if current is not None
+             else math.inf * -CRITERIA[criterion])
     for _ in range(max_rounds):
         changed = False
         if direction in ("both", "forward"):
@@ -152,20 +183,22 @@ def select(data: DataFrame, label: str, candidates: list[str], start_features: l
                 step = forward_step(data, label, selected, remaining, current, criterion, null_ll, score)
                 if step.chosen:
                     selected.append(step.chosen)
-                    current, score, changed = step.fit, _value(step.fit, criterion, null_ll), True
+                    score = next(r["score"] for r in step.rows if r["candidate"] == step.chosen)
+                    current, changed = step.fit, True
                     trace.append(dict(action="add", feature=step.chosen, score=score))
         if direction in ("both", "backward") and len(selected) > 1:
             step = backward_step(data, label, selected, current, criterion, null_ll, score)
             if step.chosen:
                 selected.remove(step.chosen)
-                current, score, changed = step.fit, _value(step.fit, criterion, null_ll), True
+                score = next(r["score"] for r in step.rows if r["removed"] == step.chosen)
+                current, changed = step.fit, True
                 trace.append(dict(action="remove", feature=step.chosen, score=score))
         if not changed:
             break
     if len(selected) >= 2:
         kept, current, dropped = significance_prune(data, label, selected, pvalue, current)
         for feat, f in dropped:
-            trace.append(dict(action="prune", feature=feat, score=_value(f, criterion, null_ll)))
+            trace.append(dict(action="prune", feature=feat, score=current_value(data, label, f, criterion, null_ll)))
         selected = kept
     for i, t in enumerate(trace):
         t["step"] = i + 1

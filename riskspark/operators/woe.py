@@ -85,13 +85,17 @@ def psi_term(d: Column, o: Column, eps: float = PSI_EPS) -> Column:
     return (d - o) * F.log((d + F.lit(eps)) / (o + F.lit(eps)))
 
 
-def bin_stability(dev: DataFrame, oot: DataFrame, label: str, specs: list[BinSpec]) -> DataFrame:
+def bin_stability(dev: DataFrame, oot: DataFrame, label: str, specs: list[BinSpec],
+                  one_sided: str = "null") -> DataFrame:
     """Per-bin comparison of development (``train_``) and out-of-time (``oot_``) samples.
 
     Both sides are counted in a single scan each, then full-outer joined on
     ``(variable, bin)``: a bin present on one side only keeps its keys and has nulls
-    on the other side, and its PSI is null.
+    on the other side. Its PSI is null (``one_sided="null"``, so it adds nothing to a
+    feature's total) or uses a share of 0 for the empty side (``one_sided="zero"``).
     """
+    if one_sided not in ("null", "zero"):
+        raise ValueError("one_sided must be 'null' or 'zero'")
     cols = ["variable", "bin", "count", "count_distr", "badprob", "woe", "total_iv"]
     t = woe_table(dev, label, specs).select(*cols)
     o = woe_table(oot, label, specs).select(*cols)
@@ -101,7 +105,9 @@ def bin_stability(dev: DataFrame, oot: DataFrame, label: str, specs: list[BinSpe
     return j.select(
         "variable", "bin",
         *[f"train_{c}" for c in cols[2:]], *[f"oot_{c}" for c in cols[2:]],
-        psi_term(F.col("train_count_distr"), F.col("oot_count_distr")).alias("train_oot_psi"),
+        (psi_term(F.col("train_count_distr"), F.col("oot_count_distr")) if one_sided == "null" else
+         psi_term(F.coalesce("train_count_distr", F.lit(0.0)), F.coalesce("oot_count_distr", F.lit(0.0))))
+        .alias("train_oot_psi"),
     )
 
 

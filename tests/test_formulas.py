@@ -300,3 +300,46 @@ def test_request_parsing(spark):
     assert not got[1]["valid"] and got[1]["bad_fields"] == ["age"]
     assert got[2]["bureau_score"] == -999.0 and got[2]["inquiries_6m"] is None
     assert got[2]["bad_fields"] == ["debt_to_income"]
+
+
+def test_one_sided_psi_zero_option(spark):
+    dev = spark.createDataFrame([(1.0, 0), (1.0, 1), (5.0, 0), (5.0, 1)], "x double, y int")
+    oot = spark.createDataFrame([(5.0, 0), (5.0, 1), (9.0, 0), (9.0, 1)], "x double, y int")
+    spec = [BinSpec("x", breaks=(3.0, 8.0))]
+    null_total = W.iv_psi_summary(W.bin_stability(dev, oot, "y", spec)).collect()[0]["train_oot_psi"]
+    zero_total = W.iv_psi_summary(W.bin_stability(dev, oot, "y", spec, one_sided="zero")).collect()[0][
+        "train_oot_psi"]
+    assert abs(null_total) < 1e-12
+    expected = 2 * 0.5 * math.log(0.501 / 0.001)
+    assert abs(zero_total - expected) < 1e-9
+
+
+def test_floor_at_zero_reproduces_rewritten_inf(spark):
+    intercept, variables = C.compile_card(C.parse_card(_balance_card(spark)))
+    rows = spark.createDataFrame([(1, -5.0), (2, 5.0)], "id int, balance double")
+    got = [r["model_score"] for r in
+           C.apply_card(rows, intercept, variables, ["id"], floor_at_zero=True).orderBy("id").collect()]
+    assert got == [424, 481]
+
+
+def test_stepwise_by_auc_picks_informative_feature(spark):
+    from riskspark.operators import stepwise as SW
+
+    rng = np.random.default_rng(9)
+    good = rng.normal(size=600)
+    noise = rng.normal(size=600)
+    y = (rng.random(600) < 1 / (1 + np.exp(-2 * good))).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(t)) for a, b, t in zip(good, noise, y)],
+                               "good double, noise double, y int")
+    step = SW.forward_step(df, "y", [], ["good", "noise"], None, criterion="auc")
+    assert step.chosen == "good"
+    scores = {r["candidate"]: r["score"] for r in step.rows}
+    assert scores["good"] > 0.7 and 0.4 < scores["noise"] < 0.6
+
+
+def test_random_trials_are_seeded_and_distinct():
+    from riskspark.operators.trees import random_trials
+
+    space = {"max_depth": [2, 3, 4, 5], "learning_rate": [0.05, 0.1, 0.2]}
+    a, b = random_trials(space, 5, seed=3), random_trials(space, 5, seed=3)
+    assert a == b and len({tuple(sorted(t.items())) for t in a}) == 5
