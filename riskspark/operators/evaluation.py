@@ -32,18 +32,18 @@ def score_counts(df: DataFrame, score: str | Column, label: str, by: list[str] |
 
 
 ROWS_PER_BUCKET = 2_000_000  # distinct scores per running-sum task, at most (about)
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 256
 
 
 def _bucket_edges(counts: DataFrame, buckets: int | None) -> list[float]:
     """Range-bucket edges over the distinct scores. With ``buckets=None`` the count
-    grows with the number of distinct scores (64 up to 1024), from one pass that
+    grows with the number of distinct scores (64 up to 256), from one pass that
     returns both the count and fine quantiles."""
     if buckets is not None and buckets <= 1:
         return []
     fine = buckets or MAX_BUCKETS
     probs = [i / fine for i in range(1, fine)]
-    row = counts.agg(F.percentile_approx(F.col("score").cast(T.DoubleType()), probs, 10 * fine).alias("e"),
+    row = counts.agg(F.percentile_approx(F.col("score").cast(T.DoubleType()), probs, 2 * fine).alias("e"),
                      F.count(F.lit(1)).alias("n")).collect()[0]
     edges = [float(x) for x in (row["e"] or []) if x is not None]
     if buckets is None and edges:
