@@ -3,9 +3,10 @@
 Servicing delivers some records twice and corrects others later. The record kept
 for an installment is the latest by ``recorded_at``; ties go to the larger days
 past due (NULL lowest), then the larger normalised status, then the earlier load
-batch. The choice is a ``max_by`` aggregate per ``(loan_id, installment_no)``: keys
-hold a handful of versions each, partial aggregation runs before the shuffle, and
-the result never depends on delivery order or partitioning.
+batch, and finally the larger amount paid, paid time, amount due, due date and
+branch. The choice is a ``max_by`` aggregate per ``(loan_id, installment_no)``:
+keys hold a handful of versions each, partial aggregation runs before the shuffle,
+and the result never depends on delivery order or partitioning.
 """
 
 from __future__ import annotations
@@ -37,9 +38,13 @@ def precedence(status: Column | None = None) -> Column:
     """Sort key of a record version: larger wins."""
     st = status if status is not None else F.col("status")
     dpd = F.col("days_past_due")
+    paid, paid_at = F.col("amount_paid"), F.col("paid_at")
     return F.struct(F.col("recorded_at").alias("r"), dpd.isNotNull().alias("h"),
                     F.coalesce(dpd, F.lit(0)).alias("d"), F.coalesce(st, F.lit("")).alias("s"),
-                    (-F.col("load_batch")).alias("b"))
+                    (-F.col("load_batch")).alias("b"),
+                    paid.isNotNull().alias("hp"), F.coalesce(paid, F.lit(0.0)).alias("p"),
+                    paid_at.isNotNull().alias("ht"), F.coalesce(F.unix_micros(paid_at), F.lit(0)).alias("t"),
+                    F.col("amount_due").alias("a"), F.col("due_date").alias("u"), F.col("branch_id").alias("k"))
 
 
 def latest_per_installment(df: DataFrame, columns: list[str], with_versions: bool = False) -> DataFrame:

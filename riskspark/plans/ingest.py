@@ -125,7 +125,9 @@ latest AS (
     SELECT *, lower(trim(status)) AS st,
            row_number() OVER (PARTITION BY loan_id, installment_no
                               ORDER BY recorded_at DESC, days_past_due DESC NULLS LAST,
-                                       lower(trim(status)) DESC, load_batch) AS rn
+                                       lower(trim(status)) DESC, load_batch, amount_paid DESC NULLS LAST,
+                                       paid_at DESC NULLS LAST, amount_due DESC, due_date DESC,
+                                       branch_id DESC) AS rn
     FROM repayments) WHERE rn = 1)
 """
 

@@ -106,3 +106,58 @@ def batch_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly scoring: upsert every dated loan's score into the scored table by loan_id."""
     path = job_dir(spark, "scored_loans", dataset_tag(data_dir))
     return upsert_by_key(scored_loans(spark, data_dir), path, ["loan_id"])
+
+
+def _card_value_case(kind: str) -> str:
+    from pyspark.sql import types as T2
+
+    from riskspark.sources.tables import LOAN_BOOK
+
+    cols = [f.name for f in LOAN_BOOK.fields
+            if (kind == "num" and isinstance(f.dataType, (T2.DoubleType, T2.IntegerType)))
+            or (kind == "txt" and isinstance(f.dataType, T2.StringType))]
+    cast = "CAST(l.{c} AS DOUBLE)" if kind == "num" else "l.{c}"
+    return "CASE v.variable " + " ".join(f"WHEN '{c}' THEN {cast.format(c=c)}" for c in cols) + " END"
+
+
+# Reference SQL (DuckDB) applying the stored card to every loan: the points per card
+# variable in variable_no order after the intercept, and their total.
+CARD_POINTS_SQL = f"""
+WITH rules AS (
+  SELECT variable, CAST(regexp_replace(variable_no, '[^0-9]', '', 'g') AS INTEGER) AS vno, score,
+         CASE WHEN variable = 'Intercept' THEN 'intercept'
+              WHEN bin IS NULL OR trim(bin) = '' THEN 'special'
+              WHEN lower(trim(bin)) = 'missing' THEN 'missing'
+              WHEN regexp_matches(trim(bin), '^\\[[^,]+,[^)]+\\)$') THEN 'interval'
+              WHEN TRY_CAST(trim(bin) AS DOUBLE) IS NOT NULL THEN 'special'
+              ELSE 'category' END AS kind,
+         TRY_CAST(trim(regexp_extract(trim(bin), '^\\[([^,]+),', 1)) AS DOUBLE) AS lo,
+         TRY_CAST(trim(regexp_extract(trim(bin), ',([^)]+)\\)$', 1)) AS DOUBLE) AS hi,
+         CASE WHEN bin IS NULL OR trim(bin) = '' THEN -999.0 ELSE TRY_CAST(trim(bin) AS DOUBLE) END AS sv,
+         list_transform(string_split(bin, '%,%'), lambda m: upper(trim(m))) AS members
+  FROM score_card),
+vars AS (SELECT variable, min(vno) AS vno, bool_or(kind = 'category') AS is_cat
+         FROM rules WHERE kind <> 'intercept' GROUP BY variable),
+lv AS (SELECT l.loan_id, v.variable, v.vno, v.is_cat,
+              CASE WHEN isnan({_card_value_case('num')}) THEN NULL ELSE {_card_value_case('num')} END AS num,
+              NULLIF(upper(trim({_card_value_case('txt')})), '') AS txt
+       FROM loan_book l, vars v),
+pts AS (
+  SELECT lv.loan_id, lv.variable, lv.vno, CAST(coalesce(CASE
+    WHEN (NOT lv.is_cat AND lv.num IS NULL) OR (lv.is_cat AND lv.txt IS NULL) THEN
+      (SELECT min(r.score) FROM rules r WHERE r.variable = lv.variable AND r.kind = 'missing')
+    WHEN lv.is_cat THEN
+      (SELECT min(r.score) FROM rules r WHERE r.variable = lv.variable AND r.kind = 'category'
+         AND list_contains(r.members, lv.txt))
+    WHEN EXISTS (SELECT 1 FROM rules r WHERE r.variable = lv.variable AND r.kind = 'special' AND r.sv = lv.num) THEN
+      (SELECT min(r.score) FROM rules r WHERE r.variable = lv.variable AND r.kind = 'special' AND r.sv = lv.num)
+    WHEN lv.num IN (-999.0, -998.0) THEN 0
+    ELSE (SELECT min(r.score) FROM rules r WHERE r.variable = lv.variable AND r.kind = 'interval'
+            AND lv.num >= r.lo AND lv.num < r.hi)
+  END, 0) AS BIGINT) AS p
+  FROM lv),
+icp AS (SELECT CAST(coalesce(sum(score), 0) AS BIGINT) AS i FROM rules WHERE kind = 'intercept')
+SELECT p.loan_id, list_prepend((SELECT i FROM icp), list(p.p ORDER BY p.vno, p.variable)) AS var_score_list,
+       CAST((SELECT i FROM icp) + sum(p.p) AS BIGINT) AS model_score
+FROM pts p GROUP BY p.loan_id
+"""
