@@ -13,8 +13,9 @@ its load batches to ``commits``. After a stop, the next run starts at the first
 load batch not in ``commits``; uncommitted deltas are ignored and rewritten. The
 table is the base plus the committed deltas, resolved per key by the same
 precedence as a full read (latest ``recorded_at``, then larger days past due, then
-larger status, then earlier batch, then the remaining columns). That precedence is a total order, so applying
-batches one at a time, several per commit, or all at once gives the same table.
+larger status, then earlier batch, then the remaining columns). That precedence is
+a total order, so applying batches one at a time, several per commit, or all at
+once gives the same table.
 Each commit writes only its own deliveries; compaction rewrites the table once
 every ``compact_every`` commits.
 """
@@ -123,6 +124,9 @@ def compact(spark: SparkSession, table_dir: str) -> None:
     if not done:
         return
     last = max(done.values())
+    base = latest_version(spark, f"{table_dir}/base")
+    if base is not None and int(base.rsplit("v=", 1)[1]) >= last:
+        return  # the newest snapshot already holds every commit
     view = table_view(spark, table_dir)
     view.write.mode("overwrite").parquet(f"{table_dir}/base/v={last}")
 

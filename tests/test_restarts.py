@@ -70,3 +70,12 @@ def test_outcome_label_stream_restart_matches_batch(spark, tmp_path):
     assert got == want
     by_id = {r["loan_id"]: r for r in got}
     assert by_id[1]["worst_dpd"] == 45 and by_id[4]["installments"] == 0 and by_id[4]["label"] is None
+
+
+def test_repeated_compaction_keeps_the_table(spark, tmp_path):
+    raw = _made_up_repayments(spark)
+    table = str(tmp_path / "merge")
+    first = sorted(M.merge_deliveries(raw, table, batches_per_commit=2).collect())
+    M.compact(spark, table)
+    M.compact(spark, table)
+    assert sorted(M.table_view(spark, table).collect()) == first
