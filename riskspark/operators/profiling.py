@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskspark.functions.columns import col_of
+from riskspark.functions.columns import col_of, utc_wallclock
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -47,7 +47,6 @@ def _text_of(df: DataFrame, name: str) -> Column:
     c = col_of(name)
     if isinstance(dtype, T.TimestampType):
         # ISO text of the UTC instant
-        from riskspark.functions.columns import utc_wallclock
         return F.date_format(utc_wallclock(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
@@ -65,26 +64,39 @@ def mode_rate(df: DataFrame, features: list[str], threshold: float = 0.95) -> Da
     entries = []
     for f in features:
         dtype = df.schema[f].dataType
-        numeric = isinstance(dtype, T.NumericType)
-        num = col_of(f).cast(T.DoubleType()) if numeric else F.lit(None).cast(T.DoubleType())
-        ts = (F.unix_micros(col_of(f)) if isinstance(dtype, T.TimestampType)
-              else F.lit(None).cast(T.LongType()))
-        entries.append(F.struct(F.lit(f).alias("feature"), _is_missing(df, f).alias("missing"),
-                                num.alias("num"), ts.alias("ts"), _text_of(df, f).alias("txt")))
+        c = col_of(f)
+        none_d, none_l, none_s = (F.lit(None).cast(T.DoubleType()), F.lit(None).cast(T.LongType()),
+                                  F.lit(None).cast(T.StringType()))
+        integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+        floating = isinstance(dtype, T.NumericType) and not integral
+        timestamp = isinstance(dtype, T.TimestampType)
+        text = not (integral or floating or timestamp)
+        # values are grouped in their own type; only each feature's winner is printed
+        entries.append(F.struct(
+            F.lit(f).alias("feature"), _is_missing(df, f).alias("missing"),
+            (c.cast(T.DoubleType()) if floating else none_d).alias("num"),
+            (c.cast(T.LongType()) if integral else F.unix_micros(c) if timestamp else none_l).alias("lng"),
+            (_text_of(df, f) if text else none_s).alias("txt")))
     long = df.select(F.explode(F.array(*entries)).alias("_e"))
-    counts = long.groupBy("_e.feature", "_e.missing", "_e.num", "_e.ts", "_e.txt").agg(
+    counts = long.groupBy("_e.feature", "_e.missing", "_e.num", "_e.lng", "_e.txt").agg(
         F.count(F.lit(1)).alias("cnt"))
     # every row gives one entry per feature, so the per-feature sum is the row count;
     # the smallest (-count, value) among present values is the mode
     best = counts.groupBy("feature").agg(
         F.sum("cnt").alias("rows"),
-        F.min(F.when(~F.col("missing"), F.struct((-F.col("cnt")).alias("neg"), F.col("num"), F.col("ts"),
+        F.min(F.when(~F.col("missing"), F.struct((-F.col("cnt")).alias("neg"), F.col("num"), F.col("lng"),
                                                   F.col("txt")))).alias("m"))
+    timestamps = [f for f in features if isinstance(df.schema[f].dataType, T.TimestampType)]
+    ts_text = F.date_format(utc_wallclock(F.timestamp_micros(F.col("m.lng"))), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    lng_text = F.col("m.lng").cast(T.StringType())
+    if timestamps:
+        lng_text = F.when(F.col("feature").isin(*timestamps), ts_text).otherwise(lng_text)
+    value = F.coalesce(F.col("m.txt"), lng_text, F.col("m.num").cast(T.StringType()))
     names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     out = names.join(best, "feature", "left")
     cnt = F.coalesce(-F.col("m.neg"), F.lit(0)).cast(T.LongType())
     rate = F.coalesce(F.try_divide(cnt, F.col("rows")), F.lit(0.0))
-    return out.select("feature", F.col("m.txt").alias("mode_value"), cnt.alias("mode_cnt"),
+    return out.select("feature", F.when(cnt > 0, value).alias("mode_value"), cnt.alias("mode_cnt"),
                       rate.alias("mode_rate"), (rate >= threshold).alias("dropped"))
 
 
