@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.bins import BinSpec, collect_small
-from riskspark.functions.columns import utc_month
 from riskspark.operators import binsearch as BS
 from riskspark.operators import card as C
 from riskspark.operators import evaluation as E
@@ -187,4 +186,5 @@ def scorecard_development(spark: SparkSession, data_dir: str, missing_limit: flo
     write_named_tables(package, root)
     enc.unpersist()
     woe.unpersist()
+    card.unpersist()
     return spark.read.parquet(f"{root}/points_card")
