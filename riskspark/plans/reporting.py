@@ -66,10 +66,11 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_checked(sections, job_dir(spark, "model_report", dataset_tag(data_dir)), "section")
 
 
-def monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_table(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """Per UTC application month: rows, labelled loans, bad rate, score PSI, the worst
-    feature PSI and the card's AUC."""
-    scores = EV.month_scores(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    feature PSI and the card's AUC. ``scores`` (from ``month_scores``) may be passed
+    in already cached, as the monthly job does."""
+    scores = scores if scores is not None else EV.month_scores(spark, data_dir)
     psi = EV.score_psi(scores).select("month", "rows", F.col("psi").alias("score_psi"))
     lab = scores.filter(F.col("label").isin(0, 1))
     counts = scores.groupBy("month").agg(
@@ -90,7 +91,12 @@ def monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly monitoring table, upserted by month (a rerun replaces the month's row)."""
     path = job_dir(spark, "monitoring", dataset_tag(data_dir))
-    return upsert_by_key(monthly_table(spark, data_dir), path, ["month"])
+    # the scored loans feed three aggregates; cache them for the one write, then release
+    scores = EV.month_scores(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return upsert_by_key(monthly_table(spark, data_dir, scores), path, ["month"])
+    finally:
+        scores.unpersist()
 
 
 def _specs_from_bins(rows) -> list[BinSpec]:
