@@ -126,16 +126,49 @@ def outcome_label_stream(spark: SparkSession, source: str, out_dir: str, first:
     _run(writer)
 
 
-def current_labels(spark: SparkSession, loans: DataFrame, out_dir: str) -> DataFrame:
-    """The results table: each loan's latest update (0, 0, NULL, NULL without records)."""
+def _latest_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each loan's newest state: the latest snapshot plus later micro-batch updates."""
     from pyspark.sql import Window
 
+    from riskspark.sources.sinks import latest_version
+
+    snap = latest_version(spark, f"{out_dir}/snapshot")
+    snap_no = int(snap.rsplit("v=", 1)[1]) if snap else -1
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(snap).withColumn("batch", F.lit(snap_no)))
     try:
         up = spark.read.parquet(f"{out_dir}/updates")
-        w = Window.partitionBy("loan_id").orderBy(F.desc("batch"))
-        latest = up.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch")
+        parts.append(up.filter(F.col("batch") > snap_no).select(*LABEL_SCHEMA.fieldNames(), "batch"))
     except Exception:  # no micro-batch has produced output yet
-        latest = spark.createDataFrame([], LABEL_SCHEMA)
+        pass
+    if not parts:
+        return spark.createDataFrame([], LABEL_SCHEMA).withColumn("batch", F.lit(-1))
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    w = Window.partitionBy("loan_id").orderBy(F.desc("batch"))
+    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def compact_labels(spark: SparkSession, out_dir: str) -> None:
+    """Fold the micro-batch updates into a snapshot ``snapshot/v=<last batch>``, so
+    reads stay one scan of the snapshot plus the newer updates."""
+    latest = _latest_updates(spark, out_dir)
+    last = latest.agg(F.max("batch")).collect()[0][0]
+    if last is None or last < 0:
+        return
+    from riskspark.sources.sinks import latest_version
+
+    snap = latest_version(spark, f"{out_dir}/snapshot")
+    if snap is not None and int(snap.rsplit("v=", 1)[1]) >= last:
+        return  # the newest snapshot already holds every update
+    latest.drop("batch").write.mode("overwrite").parquet(f"{out_dir}/snapshot/v={last}")
+
+
+def current_labels(spark: SparkSession, loans: DataFrame, out_dir: str) -> DataFrame:
+    """The results table: each loan's latest state (0, 0, NULL, NULL without records)."""
+    latest = _latest_updates(spark, out_dir).drop("batch")
     j = loans.select("loan_id").join(latest, "loan_id", "left")
     return j.select("loan_id", F.coalesce("installments", F.lit(0)).cast("int").alias("installments"),
                     F.coalesce("missed", F.lit(0)).cast("int").alias("missed"),

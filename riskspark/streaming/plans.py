@@ -25,6 +25,7 @@ def stream_loan_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream repayment records into per-loan worst DPD and outcome labels."""
     out = job_dir(spark, "streams", dataset_tag(data_dir), "outcome_labels")
     J.outcome_label_stream(spark, table_path(data_dir, "repayments"), out)
+    J.compact_labels(spark, out)
     return J.current_labels(spark, read_table(spark, data_dir, "loan_book"), out)
 
 

@@ -62,6 +62,8 @@ def test_outcome_label_stream_restart_matches_batch(spark, tmp_path):
         (flat / f"part-{n:04d}.parquet").write_bytes(f.read_bytes())
     out = str(tmp_path / "labels")
     J.outcome_label_stream(spark, str(flat), out, max_files=2)
+    J.compact_labels(spark, out)
+    J.compact_labels(spark, out)
     # a restart over the same files adds nothing and changes nothing
     J.outcome_label_stream(spark, str(flat), out, max_files=2)
     loans = spark.createDataFrame([(1,), (2,), (3,), (4,)], "loan_id long")
