@@ -179,14 +179,24 @@ def current_labels(spark: SparkSession, loans: DataFrame, out_dir: str) -> DataF
 # --- request scoring ----------------------------------------------------------------
 
 def request_score_stream(spark: SparkSession, source: str, intercept: int, variables: list[C.CardVariable],
-                         out_dir: str, dedup_delay: str = "30 days", max_files: int | None = None) -> DataFrame:
+                         out_dir: str, dedup_delay: str | None = None, max_files: int | None = None) -> DataFrame:
     """Score valid requests once per request id; invalid ones go to quarantine.
 
-    Retries share the request's ``received_at``, so deduplication keeps state only
-    within the watermark delay instead of for every request ever seen.
+    By default every request id ever seen is kept in the stream's keyed state
+    (hash-partitioned over the shuffle partitions and checkpointed), so a request
+    is scored however late it arrives. Large deployments should run the session
+    with the RocksDB state store, which keeps that state on executor disk.
+
+    ``dedup_delay`` (e.g. ``"30 days"``) bounds the state by an event-time watermark
+    on ``received_at`` instead; Spark then drops rows more than that delay behind
+    the newest request seen, so use it only where deliveries are known to be that
+    timely.
     """
     stream = read_stream(spark, source, SCORE_REQUESTS, max_files)
-    unique = stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["request_id"])
+    if dedup_delay is None:
+        unique = stream.dropDuplicates(["request_id"])
+    else:
+        unique = stream.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["request_id"])
     parsed = parse_requests(unique)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

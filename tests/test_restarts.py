@@ -81,3 +81,57 @@ def test_repeated_compaction_keeps_the_table(spark, tmp_path):
     M.compact(spark, table)
     M.compact(spark, table)
     assert sorted(M.table_view(spark, table).collect()) == first
+
+
+def _made_up_requests(spark, rows):
+    # made-up scoring requests for the test: field text as a client would send it
+    from riskspark.sources.tables import SCORE_REQUESTS
+
+    return spark.createDataFrame(rows, SCORE_REQUESTS)
+
+
+def test_request_stream_scores_late_and_retried_requests_once(spark, sf001, tmp_path):
+    from riskspark.operators import card as C
+    from riskspark.operators.requests import parse_requests
+    from riskspark.plans.scoring import deployed_card
+
+    def t(month, day):
+        return dt.datetime(2022, month, day, tzinfo=dt.timezone.utc)
+
+    def fields(score, amount, home="own"):
+        return [("bureau_score", score), ("amount", amount), ("home_status", home)]
+
+    first = [(1, t(6, 1), 10, "app", fields("640", " 12000 ")),
+             (2, t(6, 2), 11, "web", fields("7x0", "500"))]                      # invalid number
+    second = [(3, t(6, 20), None, "app", fields(None, "800", "RENT")),
+              (1, t(6, 1), 10, "app", fields("640", " 12000 "))]                 # retry of request 1
+    third = [(4, t(1, 5), 12, "broker", fields("-999", "")),                     # five months behind
+             (3, t(6, 20), None, "app", fields(None, "800", "RENT"))]            # retry of request 3
+    src = tmp_path / "requests"
+    for n, rows in enumerate([first, second], start=1):
+        _made_up_requests(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"staged{n}"))
+    src.mkdir()
+
+    def publish(n):
+        for f in sorted((tmp_path / f"staged{n}").glob("*.parquet")):
+            (src / f"part-{n:04d}.parquet").write_bytes(f.read_bytes())
+
+    intercept, variables = deployed_card(spark, sf001)
+    out = str(tmp_path / "scored")
+    publish(1)
+    publish(2)
+    J.request_score_stream(spark, str(src), intercept, variables, out, max_files=1)
+    _made_up_requests(spark, third).coalesce(1).write.parquet(str(tmp_path / "staged3"))
+    publish(3)
+    J.request_score_stream(spark, str(src), intercept, variables, out, max_files=1)
+    got = J.request_score_stream(spark, str(src), intercept, variables, out, max_files=1)
+    got_rows = sorted(got.select("request_id", "received_at", "var_score_list", "model_score").collect())
+
+    every = _made_up_requests(spark, first + second + third).dropDuplicates(["request_id"])
+    parsed = parse_requests(every)
+    want = C.apply_card(parsed.filter("valid"), intercept, variables, ["request_id", "received_at"],
+                        numeric_text=True)
+    assert got_rows == sorted(want.collect())
+    assert [r["request_id"] for r in got_rows] == [1, 3, 4]
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert [r["request_id"] for r in quarantined.collect()] == [2]
