@@ -99,15 +99,25 @@ def stepwise_backward(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "removed string, aic_without double, chosen boolean")
 
 
-def stepwise_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bidirectional AIC stepwise selection, then significance pruning; the step trace."""
+def _stepwise_trace(spark: SparkSession, data_dir: str, criterion: str) -> DataFrame:
     dev, cols, _ = _dev_encoded(spark, data_dir)
     try:
-        _, trace, _ = SW.select(dev, "label", cols, criterion="aic", direction="both")
+        _, trace, _ = SW.select(dev, "label", cols, criterion=criterion, direction="both")
     finally:
         dev.unpersist()
     return spark.createDataFrame([(t["step"], t["action"], t["feature"], float(t["score"])) for t in trace],
-                                 "step int, action string, feature string, aic double")
+                                 f"step int, action string, feature string, {criterion} double")
+
+
+def stepwise_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bidirectional AIC stepwise selection, then significance pruning; the step trace."""
+    return _stepwise_trace(spark, data_dir, "aic")
+
+
+def stepwise_select_bic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same bidirectional search ranked by BIC, whose ``log(n)`` penalty per
+    coefficient keeps fewer weak features on large development samples."""
+    return _stepwise_trace(spark, data_dir, "bic")
 
 
 def significance_prune(spark: SparkSession, data_dir: str) -> DataFrame:
