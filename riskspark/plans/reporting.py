@@ -8,6 +8,7 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from riskspark.functions.bins import BinSpec, collect_small
 from riskspark.operators import binsearch as BS
@@ -22,7 +23,7 @@ from riskspark.plans import modelling as MD
 from riskspark.plans import profiling as PR
 from riskspark.plans import screening as SC
 from riskspark.plans.binning import SEARCH_CATEGORICAL, SEARCH_NUMERIC, SEARCH_SPECIALS
-from riskspark.plans.sample import labelled
+from riskspark.plans.sample import labelled, loan_book
 from riskspark.plans.scoring import SCALE
 from riskspark.session import job_dir
 from riskspark.sources.sinks import dataset_tag, upsert_by_key, write_named_tables
@@ -115,6 +116,62 @@ def _specs_from_bins(rows) -> list[BinSpec]:
     return specs
 
 
+def _card_points(card_rows) -> tuple[int, dict[str, dict[str, float]]]:
+    """``(intercept, {variable: {bin label: points}})`` from points-card rows, with the
+    variables in card order (``x1, x2, ...``)."""
+    intercept = 0
+    points: dict[str, dict[str, float]] = {}
+    for r in sorted(card_rows, key=lambda r: (int(r["variable_no"][1:]), r["bin"] or "")):
+        if r["variable"] == "Intercept":
+            intercept = int(r["score"])
+        else:
+            points.setdefault(r["variable"], {})[r["bin"]] = float(r["score"])
+    return intercept, points
+
+
+def _package_points(specs: list[BinSpec], intercept: int,
+                    points: dict[str, dict[str, float]]) -> tuple[F.Column, F.Column]:
+    """The points list (intercept first, then card order) and its total, as columns;
+    a value whose bin has no points scores 0."""
+    by_name = {s.variable: s for s in specs}
+    missing = [v for v in points if v not in by_name]
+    if missing:
+        raise ValueError(f"card variables without bins: {missing}")
+    terms = [F.lit(intercept).cast("bigint"),
+             *[by_name[v].lookup_expr(p, 0.0).cast("bigint") for v, p in points.items()]]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return F.array(*terms), total
+
+
+def package_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the model package written by :func:`scorecard_development`."""
+    return job_dir(spark, "model_package", dataset_tag(data_dir))
+
+
+def scorecard_package_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every application with the points card of the written model package.
+
+    The package's fitted bins and points card are read back (the development run
+    is made first if no package has been written for these tables), so scoring
+    uses exactly the card the development produced: ``loan_id``, the points list
+    (intercept first, then card order) and the total.
+    """
+    root = package_root(spark, data_dir)
+    try:
+        card_rows = collect_small(spark.read.parquet(f"{root}/points_card"), 100_000, "points card")
+        bin_rows = collect_small(spark.read.parquet(f"{root}/bins"), 100_000, "package bins")
+    except AnalysisException:  # no package written yet
+        scorecard_development(spark, data_dir)
+        card_rows = collect_small(spark.read.parquet(f"{root}/points_card"), 100_000, "points card")
+        bin_rows = collect_small(spark.read.parquet(f"{root}/bins"), 100_000, "package bins")
+    intercept, points = _card_points(card_rows)
+    specs = [s for s in _specs_from_bins(bin_rows) if s.variable in points]
+    lst, total = _package_points(specs, intercept, points)
+    return loan_book(spark, data_dir).select("loan_id", lst.alias("var_score_list"), total.alias("model_score"))
+
+
 def scorecard_development(spark: SparkSession, data_dir: str, missing_limit: float = 0.95,
                           mode_limit: float = 0.95, iv_min: float = 0.02, psi_max: float = 0.15,
                           corr_max: float = 0.7, vif_max: float = 5.0) -> DataFrame:
@@ -160,20 +217,10 @@ def scorecard_development(spark: SparkSession, data_dir: str, missing_limit: flo
         raise ValueError("stepwise selection kept no feature")
     coefs = [(f[:-4], float(c)) for f, c in fit.slopes().items()]
     card = C.points_card(woe, float(fit.coef[0]), coefs, SCALE).persist()
-    points: dict[str, dict[str, float]] = {}
-    intercept = 0
-    for r in collect_small(card, 100_000, "points card"):
-        if r["variable"] == "Intercept":
-            intercept = int(r["score"])
-        else:
-            points.setdefault(r["variable"], {})[r["bin"]] = float(r["score"])
-    by_name = {s.variable: s for s in specs}
-    total = F.lit(intercept).cast("bigint")
-    for var, pts in points.items():
-        total = total + by_name[var].lookup_expr(pts, 0.0).cast("bigint")
-    scored = rows.select("cohort", "label", total.alias("score"))
+    intercept, points = _card_points(collect_small(card, 100_000, "points card"))
+    scored = rows.select("cohort", "label", _package_points(specs, intercept, points)[1].alias("score"))
     perf = E.auc_ks(scored, "score", "label", ["cohort"])
-    root = job_dir(spark, "model_package", dataset_tag(data_dir))
+    root = package_root(spark, data_dir)
     package = {
         "missing_rate": miss, "mode_rate": mode, "bins": bins.drop("members"), "stability": stab,
         "feature_screen": screen, "woe": woe,
