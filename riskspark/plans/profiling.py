@@ -207,3 +207,19 @@ def _missing_sql() -> str:
 
 
 MISSING_RATE_SQL = _missing_sql()
+
+
+def _missing_by_month_sql() -> str:
+    from riskspark.sources.tables import LOAN_BOOK
+    parts = []
+    for f in LOAN_BOOK.fields:
+        if f.name in PROFILE_EXCLUDE or f.name == "applied_at":
+            continue
+        cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
+        parts.append(f"SELECT '{f.name}' AS feature, {_MONTH_SQL} AS month, "
+                     f"count(*) FILTER (WHERE {cond}) AS missing_cnt, count(*) AS total FROM loan_book GROUP BY 2")
+    body = "\nUNION ALL\n".join(parts)
+    return f"WITH m AS (\n{body}\n)\nSELECT feature, month, missing_cnt, total, missing_cnt / total AS missing_rate FROM m"
+
+
+MISSING_RATE_BY_MONTH_SQL = _missing_by_month_sql()
