@@ -88,17 +88,25 @@ def _value_case(kind: str) -> str:
     return "CASE b.variable " + " ".join(f"WHEN '{c}' THEN {cast.format(c=c)}" for c in cols) + " END"
 
 
-# Reference SQL (DuckDB) for the WOE table on agreed bins.
-WOE_TABLE_SQL = f"""
-WITH dev AS (
-  SELECT *, CASE WHEN reported_dpd >= 14 THEN 1 ELSE 0 END AS y FROM loan_book
-  WHERE applied_at < TIMESTAMPTZ '2021-07-01 00:00:00+00' AND (reported_dpd >= 14 OR reported_dpd <= 0)),
+_DEV_SQL = "applied_at < TIMESTAMPTZ '2021-07-01 00:00:00+00'"
+_OOT_SQL = "applied_at >= TIMESTAMPTZ '2021-07-01 00:00:00+00'"
+_LABELLED_SQL = "(reported_dpd >= 14 OR reported_dpd <= 0)"
+
+
+def _binned_sql(where: str) -> str:
+    """CTEs ending in ``binned(variable, y, month, is_dev, bin)``: every loan-book row
+    matching ``where`` in its agreed bin of every bin_breaks variable."""
+    return f"""
+rows_in AS (
+  SELECT *, CASE WHEN reported_dpd >= 14 THEN 1 ELSE 0 END AS y,
+         strftime(applied_at AT TIME ZONE 'UTC', '%Y-%m') AS month, {_DEV_SQL} AS is_dev
+  FROM loan_book WHERE {where}),
 v AS (
-  SELECT b.variable, b.breaks, b.special_values, b.groups, d.y,
+  SELECT b.variable, b.breaks, b.special_values, b.groups, d.y, d.month, d.is_dev,
          {_value_case('num')} AS num, NULLIF(upper(trim({_value_case('txt')})), '') AS txt
-  FROM dev d, bin_breaks b),
+  FROM rows_in d, bin_breaks b),
 binned AS (
-  SELECT variable, y,
+  SELECT variable, y, month, is_dev,
     CASE WHEN groups IS NULL THEN
       CASE WHEN num IS NULL OR isnan(num) THEN 'missing'
            WHEN list_contains(special_values, num) THEN CAST(num AS VARCHAR)
@@ -111,7 +119,13 @@ binned AS (
            ELSE coalesce(list_filter(groups, lambda g: list_contains(
                    list_transform(string_split(g, '%,%'), lambda m: upper(trim(m))), txt))[1], txt) END
     END AS bin
-  FROM v),
+  FROM v)"""
+
+
+def _woe_sql(where: str) -> str:
+    """WOE table (zero counts read 0.9) of the labelled rows matching ``where``."""
+    return f"""
+WITH {_binned_sql(f"{where} AND {_LABELLED_SQL}")},
 c AS (SELECT variable, bin, count(*) AS count, count(*) FILTER (WHERE y = 0) AS good,
              count(*) FILTER (WHERE y = 1) AS bad FROM binned GROUP BY variable, bin),
 a AS (SELECT *, CASE WHEN good = 0 THEN 0.9 ELSE good END AS ga, CASE WHEN bad = 0 THEN 0.9 ELSE bad END AS ba
@@ -122,3 +136,57 @@ SELECT variable, bin, count, count_distr, good, bad, bad / count AS badprob, ln(
        (db - dg) * ln(db / dg) AS bin_iv, sum((db - dg) * ln(db / dg)) OVER (PARTITION BY variable) AS total_iv
 FROM s
 """
+
+
+# Reference SQL (DuckDB) for the WOE table on agreed bins (development loans).
+WOE_TABLE_SQL = _woe_sql(_DEV_SQL)
+
+# Reference SQL (DuckDB) for per-bin stability: the development and out-of-time WOE
+# tables side by side, with the per-bin stability index.
+BIN_STABILITY_SQL = f"""
+WITH t AS ({_woe_sql(_DEV_SQL)}), o AS ({_woe_sql(_OOT_SQL)})
+SELECT coalesce(t.variable, o.variable) AS variable, coalesce(t.bin, o.bin) AS bin,
+       t.count AS train_count, t.count_distr AS train_count_distr, t.badprob AS train_badprob,
+       t.woe AS train_woe, t.total_iv AS train_total_iv,
+       o.count AS oot_count, o.count_distr AS oot_count_distr, o.badprob AS oot_badprob,
+       o.woe AS oot_woe, o.total_iv AS oot_total_iv,
+       (t.count_distr - o.count_distr) * ln((t.count_distr + 0.001) / (o.count_distr + 0.001)) AS train_oot_psi
+FROM t FULL OUTER JOIN o ON t.variable = o.variable AND t.bin = o.bin
+"""
+
+# Reference SQL (DuckDB) for the feature screen: per variable IV on each side, summed
+# stability index, drop flag and rank.
+IV_PSI_SCREEN_SQL = f"""
+WITH bs AS ({BIN_STABILITY_SQL}),
+a AS (SELECT variable, max(train_total_iv) AS train_total_iv, max(oot_total_iv) AS oot_total_iv,
+             coalesce(sum(train_oot_psi), 0) AS train_oot_psi FROM bs GROUP BY variable),
+f AS (SELECT b.variable, a.train_total_iv, a.oot_total_iv, coalesce(a.train_oot_psi, 0) AS train_oot_psi
+      FROM bin_breaks b LEFT JOIN a ON a.variable = b.variable)
+SELECT variable, train_total_iv, oot_total_iv, train_oot_psi,
+       (train_total_iv < 0.02 OR train_oot_psi > 0.15) AS dropped,
+       CAST(row_number() OVER (ORDER BY train_total_iv DESC NULLS LAST, train_oot_psi DESC, variable) AS INTEGER)
+         AS rank
+FROM f
+"""
+
+# Reference SQL (DuckDB) for monthly feature stability: every later month's bin shares
+# against all development-period rows, labelled or not; a bin absent on one side has share 0.
+FEATURE_PSI_BY_MONTH_SQL = f"""
+WITH {_binned_sql("applied_at IS NOT NULL")},
+ref AS (SELECT variable, bin, count(*) / sum(count(*)) OVER (PARTITION BY variable) AS d
+        FROM binned WHERE is_dev GROUP BY variable, bin),
+mon AS (SELECT variable, month, bin, count(*) AS n FROM binned WHERE NOT is_dev GROUP BY variable, month, bin),
+mt AS (SELECT variable, month, sum(n) AS rows FROM mon GROUP BY variable, month),
+ms AS (SELECT mon.variable, mon.month, mon.bin, mon.n / mt.rows AS o
+       FROM mon JOIN mt ON mon.variable = mt.variable AND mon.month = mt.month),
+grid AS (SELECT mt.variable, mt.month, mt.rows, ref.bin FROM mt JOIN ref ON mt.variable = ref.variable
+         UNION
+         SELECT ms.variable, ms.month, mt.rows, ms.bin FROM ms JOIN mt ON ms.variable = mt.variable
+           AND ms.month = mt.month)
+SELECT g.variable, g.month, CAST(g.rows AS BIGINT) AS rows,
+       sum((coalesce(r.d, 0) - coalesce(ms.o, 0)) * ln((coalesce(r.d, 0) + 0.001) / (coalesce(ms.o, 0) + 0.001)))
+         AS psi
+FROM grid g LEFT JOIN ref r ON g.variable = r.variable AND g.bin = r.bin
+     LEFT JOIN ms ON g.variable = ms.variable AND g.month = ms.month AND g.bin = ms.bin
+GROUP BY g.variable, g.month, g.rows
+"""
