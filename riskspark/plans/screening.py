@@ -94,7 +94,7 @@ _LABELLED_SQL = "(reported_dpd >= 14 OR reported_dpd <= 0)"
 
 
 def _binned_sql(where: str) -> str:
-    """CTEs ending in ``binned(variable, y, month, is_dev, bin)``: every loan-book row
+    """CTEs ending in ``binned(variable, loan_id, y, month, is_dev, bin)``: every loan-book row
     matching ``where`` in its agreed bin of every bin_breaks variable."""
     return f"""
 rows_in AS (
@@ -102,11 +102,11 @@ rows_in AS (
          strftime(applied_at AT TIME ZONE 'UTC', '%Y-%m') AS month, {_DEV_SQL} AS is_dev
   FROM loan_book WHERE {where}),
 v AS (
-  SELECT b.variable, b.breaks, b.special_values, b.groups, d.y, d.month, d.is_dev,
+  SELECT b.variable, b.breaks, b.special_values, b.groups, d.loan_id, d.y, d.month, d.is_dev,
          {_value_case('num')} AS num, NULLIF(upper(trim({_value_case('txt')})), '') AS txt
   FROM rows_in d, bin_breaks b),
 binned AS (
-  SELECT variable, y, month, is_dev,
+  SELECT variable, loan_id, y, month, is_dev,
     CASE WHEN groups IS NULL THEN
       CASE WHEN num IS NULL OR isnan(num) THEN 'missing'
            WHEN list_contains(special_values, num) THEN CAST(num AS VARCHAR)
@@ -190,3 +190,35 @@ FROM grid g LEFT JOIN ref r ON g.variable = r.variable AND g.bin = r.bin
      LEFT JOIN ms ON g.variable = ms.variable AND g.month = ms.month AND g.bin = ms.bin
 GROUP BY g.variable, g.month, g.rows
 """
+
+_SCALE_A_SQL = "(600 + 100 / ln(2) * ln(0.04))"
+_SCALE_B_SQL = "(100 / ln(2))"
+_COEFS_SQL = """
+cc AS (SELECT variable, coef, row_number() OVER () AS rn FROM card_coefs),
+feat AS (SELECT regexp_replace(variable, '_woe$', '') AS variable, coef,
+                row_number() OVER (ORDER BY rn) AS k FROM cc WHERE variable <> 'const'),
+konst AS (SELECT coalesce(max(coef) FILTER (WHERE variable = 'const'), 0) AS c FROM cc)"""
+
+# Reference SQL (DuckDB) for the points card: intercept A - B const and -B coef woe per
+# development bin, truncated toward zero; variables numbered in coefficient-table order.
+POINTS_CARD_SQL = f"""
+WITH w AS ({_woe_sql(_DEV_SQL)}), {_COEFS_SQL}
+SELECT 'x0' AS variable_no, 'Intercept' AS variable, CAST(NULL AS VARCHAR) AS bin, CAST(NULL AS DOUBLE) AS woe,
+       CAST(trunc({_SCALE_A_SQL} - {_SCALE_B_SQL} * c) AS BIGINT) AS score FROM konst
+UNION ALL
+SELECT 'x' || f.k, f.variable, w.bin, w.woe, CAST(trunc(-{_SCALE_B_SQL} * f.coef * w.woe) AS BIGINT)
+FROM feat f JOIN w ON w.variable = f.variable
+"""
+
+# Reference SQL (DuckDB) for the model's bad probability and its unrounded score on
+# every loan: WOE from development bins (unseen bins 0), logistic link, score scale.
+PROBABILITY_TO_SCORE_SQL = f"""
+WITH {_binned_sql("TRUE")},
+w AS ({_woe_sql(_DEV_SQL)}), {_COEFS_SQL},
+eta AS (SELECT b.loan_id, sum(f.coef * coalesce(w.woe, 0)) AS s
+        FROM binned b JOIN feat f ON f.variable = b.variable
+        LEFT JOIN w ON w.variable = b.variable AND w.bin = b.bin GROUP BY b.loan_id),
+p AS (SELECT l.loan_id, 1 / (1 + exp(-((SELECT c FROM konst) + coalesce(e.s, 0)))) AS p
+      FROM loan_book l LEFT JOIN eta e ON e.loan_id = l.loan_id)
+SELECT loan_id, p, {_SCALE_A_SQL} - {_SCALE_B_SQL} * ln(p / (1 - p)) AS score FROM p
+"""
