@@ -161,3 +161,27 @@ SELECT a.branch_id, b.branch_name, a.installments, a.loans, a.dpd_30, a.dpd_30 /
        a.installments / sum(a.installments) OVER () AS book_share
 FROM agg a LEFT JOIN branches b ON a.branch_id = b.branch_id
 """
+
+# Reference SQL (DuckDB) for the curated repayment table: valid rows with status
+# normalised, the winner per installment by latest recorded_at, then larger DPD (NULL
+# lowest), larger status, earlier load batch and the remaining columns; versions
+# counts distinct delivered rows.
+INGEST_REPAYMENTS_SQL = """
+WITH v AS (
+  SELECT * EXCLUDE (status), lower(trim(status)) AS status FROM repayments
+  WHERE installment_no >= 1 AND amount_due >= 0 AND coalesce(amount_paid, 0) >= 0
+    AND lower(trim(status)) IN ('paid', 'partial', 'missed', 'reversed')),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY loan_id, installment_no ORDER BY
+           recorded_at DESC, days_past_due IS NOT NULL DESC, coalesce(days_past_due, 0) DESC, status DESC,
+           load_batch ASC, amount_paid IS NOT NULL DESC, coalesce(amount_paid, 0) DESC,
+           paid_at IS NOT NULL DESC, paid_at DESC, amount_due DESC, due_date DESC, branch_id DESC) AS rn,
+         count(DISTINCT (loan_id, branch_id, installment_no, due_date, paid_at, amount_due, amount_paid,
+                         days_past_due, status, recorded_at, load_batch))
+           OVER (PARTITION BY loan_id, installment_no) AS versions
+  FROM v)
+SELECT loan_id, installment_no, branch_id, due_date, paid_at, amount_due, amount_paid, days_past_due, status,
+       recorded_at, CAST(versions AS INTEGER) AS versions
+FROM r WHERE rn = 1
+"""

@@ -222,3 +222,20 @@ p AS (SELECT l.loan_id, 1 / (1 + exp(-((SELECT c FROM konst) + coalesce(e.s, 0))
       FROM loan_book l LEFT JOIN eta e ON e.loan_id = l.loan_id)
 SELECT loan_id, p, {_SCALE_A_SQL} - {_SCALE_B_SQL} * ln(p / (1 - p)) AS score FROM p
 """
+
+# Reference SQL (DuckDB) comparing each loan's card total (points of its bins, 0 for
+# bins empty in development, plus the intercept) with the unrounded model score.
+CARD_VS_PROBABILITY_GAP_SQL = f"""
+WITH {_binned_sql("TRUE")}, {_COEFS_SQL},
+pc AS ({POINTS_CARD_SQL}),
+cs AS (SELECT b.loan_id, sum(coalesce(pc.score, 0)) AS pts
+       FROM binned b JOIN feat f ON f.variable = b.variable
+       LEFT JOIN pc ON pc.variable = b.variable AND pc.bin = b.bin GROUP BY b.loan_id),
+ps AS ({PROBABILITY_TO_SCORE_SQL}),
+j AS (SELECT ps.loan_id, ps.score AS exact_score,
+             CAST((SELECT score FROM pc WHERE variable = 'Intercept') + coalesce(cs.pts, 0) AS BIGINT) AS card_score
+      FROM ps LEFT JOIN cs ON cs.loan_id = ps.loan_id)
+SELECT loan_id, exact_score, card_score, exact_score - card_score AS gap,
+       abs(exact_score - card_score) < 1 + (SELECT count(*) FROM feat) AS within
+FROM j
+"""
