@@ -185,3 +185,8 @@ SELECT loan_id, installment_no, branch_id, due_date, paid_at, amount_due, amount
        recorded_at, CAST(versions AS INTEGER) AS versions
 FROM r WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for the incrementally merged table: applying load batches in
+# order under a total precedence ends in the same rows as one full read.
+INCREMENTAL_MERGE_SQL = (INGEST_REPAYMENTS_SQL
+                         .replace("CAST(versions AS INTEGER) AS versions", "load_batch AS last_batch"))
