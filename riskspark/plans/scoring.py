@@ -124,7 +124,7 @@ def _card_value_case(kind: str) -> str:
 # variable in variable_no order after the intercept, and their total.
 CARD_POINTS_SQL = f"""
 WITH rules AS (
-  SELECT variable, CAST(regexp_replace(variable_no, '[^0-9]', '', 'g') AS INTEGER) AS vno, score,
+  SELECT variable_no, variable, bin, CAST(regexp_replace(variable_no, '[^0-9]', '', 'g') AS INTEGER) AS vno, score,
          CASE WHEN variable = 'Intercept' THEN 'intercept'
               WHEN bin IS NULL OR trim(bin) = '' THEN 'special'
               WHEN lower(trim(bin)) = 'missing' THEN 'missing'
@@ -161,3 +161,12 @@ SELECT p.loan_id, list_prepend((SELECT i FROM icp), list(p.p ORDER BY p.vno, p.v
        CAST((SELECT i FROM icp) + sum(p.p) AS BIGINT) AS model_score
 FROM pts p GROUP BY p.loan_id
 """
+
+# Reference SQL (DuckDB) for the typed card rules, from the same label parsing.
+CARD_RULES_SQL = CARD_POINTS_SQL[:CARD_POINTS_SQL.index("vars AS (")].rstrip().rstrip(",") + """
+SELECT variable_no, variable, bin, kind,
+       CASE WHEN kind = 'interval' THEN lo END AS lower, CASE WHEN kind = 'interval' THEN hi END AS upper,
+       CASE WHEN kind = 'special' THEN sv END AS special_value,
+       CASE WHEN kind = 'category' THEN members END AS members, score
+FROM rules
+"""

@@ -41,6 +41,8 @@ def approx_rows(a, b, tol=1e-9):
             if isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (ra, rb)
+                elif x == y:  # equal, infinities included
+                    continue
                 elif math.isnan(x) or math.isnan(y):
                     assert math.isnan(x) and math.isnan(y), (ra, rb)
                 else:
