@@ -190,3 +190,31 @@ FROM r WHERE rn = 1
 # order under a total precedence ends in the same rows as one full read.
 INCREMENTAL_MERGE_SQL = (INGEST_REPAYMENTS_SQL
                          .replace("CAST(versions AS INTEGER) AS versions", "load_batch AS last_batch"))
+
+
+def _parse_requests_sql() -> str:
+    from riskspark.operators.requests import NUMBER_RE, NUMERIC_FIELDS, TEXT_FIELDS
+
+    def raw(name: str) -> str:
+        return f"struct_extract(list_filter(fields, lambda x: x.name = '{name}')[1], 'value')"
+
+    picks = ", ".join([f"trim({raw(n)}) AS _{n}" for n in NUMERIC_FIELDS]
+                      + [f"{raw(n)} AS _{n}" for n in TEXT_FIELDS])
+    ok = {n: f"(_{n} IS NULL OR _{n} = '' OR regexp_full_match(_{n}, '{NUMBER_RE}'))" for n in NUMERIC_FIELDS}
+    nums = ", ".join(f"CASE WHEN _{n} <> '' AND {ok[n]} THEN TRY_CAST(_{n} AS DOUBLE) END AS {n}"
+                     for n in NUMERIC_FIELDS)
+    texts = ", ".join(f"NULLIF(upper(trim(_{n})), '') AS {n}" for n in TEXT_FIELDS)
+    bad = ", ".join(f"CASE WHEN NOT {ok[n]} THEN '{n}' END" for n in NUMERIC_FIELDS)
+    return f"""
+WITH r AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+f AS (SELECT request_id, received_at, loan_id, {picks} FROM r)
+SELECT request_id, received_at, loan_id, {nums}, {texts},
+       {" AND ".join(ok.values())} AS valid,
+       list_filter([{bad}], lambda x: x IS NOT NULL) AS bad_fields
+FROM f
+"""
+
+
+# Reference SQL (DuckDB) for typed scoring requests: first occurrence of each field,
+# numbers checked against the ASCII number pattern, codes trimmed and upper-cased.
+PARSE_SCORE_REQUESTS_SQL = _parse_requests_sql()
