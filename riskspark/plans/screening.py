@@ -239,3 +239,14 @@ SELECT loan_id, exact_score, card_score, exact_score - card_score AS gap,
        abs(exact_score - card_score) < 1 + (SELECT count(*) FROM feat) AS within
 FROM j
 """
+
+# Reference SQL (DuckDB) for the WOE encoding: every labelled, dated loan with one
+# <variable>_woe column per bin_breaks variable; bins empty in development give 0.
+WOE_ENCODE_SQL = f"""
+WITH {_binned_sql(f"applied_at IS NOT NULL AND {_LABELLED_SQL}")},
+w AS ({_woe_sql(_DEV_SQL)}),
+e AS (SELECT b.loan_id, CASE WHEN b.is_dev THEN 'dev' ELSE 'oot' END AS cohort, CAST(b.y AS INTEGER) AS label,
+             b.variable || '_woe' AS col, coalesce(w.woe, 0.0) AS woe
+      FROM binned b LEFT JOIN w ON w.variable = b.variable AND w.bin = b.bin)
+PIVOT e ON col USING first(woe) GROUP BY loan_id, cohort, label
+"""
