@@ -223,3 +223,27 @@ def _missing_by_month_sql() -> str:
 
 
 MISSING_RATE_BY_MONTH_SQL = _missing_by_month_sql()
+
+
+def _modelling_sample_sql() -> str:
+    from riskspark.sources.tables import LOAN_BOOK
+    cols = []
+    for f in LOAN_BOOK.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            cols.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
+        elif f.name in ("product", "channel", "home_status"):
+            cols.append(f"NULLIF(upper(trim({f.name})), '') AS {f.name}")
+        else:
+            cols.append(f.name)
+    return f"""
+SELECT {", ".join(cols)},
+       CASE WHEN applied_at < TIMESTAMPTZ '2021-07-01 00:00:00+00' THEN 'dev' ELSE 'oot' END AS cohort,
+       CAST({_LABEL_SQL} AS INTEGER) AS label
+FROM loan_book
+WHERE applied_at IS NOT NULL AND (reported_dpd >= 14 OR reported_dpd <= 0)
+"""
+
+
+# Reference SQL (DuckDB) for the labelled modelling sample: NaN as NULL, codes trimmed
+# and upper-cased (blank as NULL), cohort by the out-of-time cut-off.
+MODELLING_SAMPLE_SQL = _modelling_sample_sql()
