@@ -42,8 +42,11 @@ def clean_code(c: str | Column) -> Column:
 
 
 def clean_free_text(c: str | Column) -> Column:
-    """Trimmed text with inner white-space runs collapsed; case and Unicode kept."""
-    v = F.regexp_replace(F.trim(col_of(c)), r"\s+", " ")
+    """Trimmed text with inner white-space runs collapsed; case and Unicode kept.
+
+    Runs of any white space (tabs and line breaks too) become one space first, so
+    the trim also removes them at the ends."""
+    v = F.trim(F.regexp_replace(col_of(c), r"\s+", " "))
     return F.when(v == "", F.lit(None).cast(T.StringType())).otherwise(v)
 
 

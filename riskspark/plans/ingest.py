@@ -218,3 +218,31 @@ FROM f
 # Reference SQL (DuckDB) for typed scoring requests: first occurrence of each field,
 # numbers checked against the ASCII number pattern, codes trimmed and upper-cased.
 PARSE_SCORE_REQUESTS_SQL = _parse_requests_sql()
+
+
+def _ingest_loans_sql() -> str:
+    cols = []
+    for f in LOAN_BOOK.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            cols.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
+        elif f.name in ("product", "channel", "home_status"):
+            cols.append(f"NULLIF(upper(trim({f.name})), '') AS {f.name}")
+        elif f.name == "employer":
+            cols.append(f"NULLIF(trim(regexp_replace({f.name}, '\\s+', ' ', 'g')), '') AS {f.name}")
+        else:
+            cols.append(f.name)
+    return f"""
+WITH c AS (SELECT {", ".join(cols)} FROM loan_book)
+SELECT *, CAST(date_trunc('month', applied_at AT TIME ZONE 'UTC') AS DATE) AS applied_month,
+       CAST(CASE WHEN reported_dpd IS NULL THEN NULL WHEN reported_dpd >= 14 THEN 1
+                 WHEN reported_dpd <= 0 THEN 0 ELSE -1 END AS INTEGER) AS label
+FROM c
+WHERE amount > 0 AND term_months > 0 AND interest_rate BETWEEN 0 AND 1
+  AND (age IS NULL OR age BETWEEN 18 AND 100)
+  AND (bureau_score BETWEEN 300 AND 850 OR bureau_score IN (-999.0, -998.0))
+"""
+
+
+# Reference SQL (DuckDB) for the curated loan table: cleaned values of the valid rows,
+# the UTC application month and the outcome label.
+INGEST_LOAN_BOOK_SQL = _ingest_loans_sql()

@@ -342,3 +342,13 @@ def test_random_trials_are_seeded_and_distinct():
     space = {"max_depth": [2, 3, 4, 5], "learning_rate": [0.05, 0.1, 0.2]}
     a, b = random_trials(space, 5, seed=3), random_trials(space, 5, seed=3)
     assert a == b and len({tuple(sorted(t.items())) for t in a}) == 5
+
+
+def test_free_text_cleaning_collapses_and_trims_any_white_space(spark):
+    from riskspark.functions.columns import clean_free_text
+
+    # made-up employer names with tabs, line breaks and repeated spaces
+    rows = [("\tÅngström  Co\n",), ("  acme\t\tGmbH ",), (" \t ",), (None,)]
+    df = spark.createDataFrame(rows, "employer string")
+    got = [r[0] for r in df.select(clean_free_text("employer")).collect()]
+    assert got == ["Ångström Co", "acme GmbH", None, None]
