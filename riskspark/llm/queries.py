@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import pieces, pii, sharding, toxicity
+from riskspark.llm import pieces, pii, sharding, shinglejoin, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = pieces.encode(docs, piece_vocabulary())
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return shinglejoin.near_duplicates(_table(spark, data_dir, "documents"))

@@ -99,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     known = known.orderBy(F.xxhash64("key"), "key", "label").limit(max_rows)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(known, "key")
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(F.broadcast(known), "key")
 
     def places(batches):
         for batch in batches:
@@ -117,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     # one task fits the bounded sample
     grams = rows.select(F.xxhash64("key").alias("at"), "label", "text").mapInArrow(
         places, "at long, label int, places binary")
-    model = grams.coalesce(1).mapInArrow(fit, "places binary, weights binary, bias double").first() \
+    model = grams.repartition(1).mapInArrow(fit, "places binary, weights binary, bias double").first() \
         if known.head(1) else None
     if model is None:
         return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0, bits)
