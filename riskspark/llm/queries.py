@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import pieces, pii, sharding, shinglejoin, toxicity
+from riskspark.llm import decontaminate, pieces, pii, sharding, shinglejoin, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return shinglejoin.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, one row for each document and item."""
+    return decontaminate.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -228,3 +228,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     return members.select("key", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")).join(names, "set_id", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """``docs`` with only the row of the smallest key of each near-duplicate component; all columns stay.
+
+    Rows without words stay, as do rows without a key (nothing tells which of them to keep)
+    and rows that repeat the kept key.
+    """
+    found = near_duplicates(docs, key, text, words, percent)
+    return docs.join(found.where(F.col(key) != F.col("component_id")).select(key).distinct(), key, "left_anti")
