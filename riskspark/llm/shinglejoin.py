@@ -9,9 +9,9 @@ prefixes). The join runs in these steps:
 2. A first round links each set to the smallest set that shares one of its lowest shingle
    hashes. It finds most large families of near copies without comparing their members
    with each other.
-3. Groups that share a prefix shingle but do not lie in one component yet are paired, expanded to
-   their members, filtered by size and by a parity bitmap (a lower bound of the number of
-   differing shingles), and verified on the whole shingle sets.
+3. Groups that share a prefix shingle but do not lie in one component yet are expanded to their
+   members. Pairs of these pass a filter on size and on a parity bitmap (a lower bound of the
+   number of differing shingles) and are verified on the whole shingle sets.
 
 Components are exact: every link that could join two components is verified. Pairs inside
 a component are never enumerated. Shingle sets are compared by 64-bit hashes.
@@ -30,8 +30,8 @@ from riskspark.llm.components import connected_components
 from riskspark.llm.textbytes import blocks, buffers, hash_runs, hash_words, mix, split_words
 from riskspark.session import ensure_checkpoint_dir
 
-#: Bits of the parity bitmap of a set, lowest hashes for the first round, bits of the set filter.
-PARITY_BITS, SKETCH, FILTER_BITS = 1024, 3, 1 << 24
+#: Bits of the parity bitmap of a set, lowest hashes for the first round, bits of the filters.
+PARITY_BITS, SKETCH, FILTER_BITS = 512, 3, 1 << 26
 #: At most so many of the most repeated shingles are ranked last (8 MB sent to each task).
 MOST_COMMON = 1_000_000
 
@@ -51,19 +51,19 @@ def _set_id(hashes: np.ndarray) -> int:
     return int(mix(np.array([mix(hashes.copy()).sum(dtype=np.uint64) + np.uint64(len(hashes))]))[0].astype(np.int64))
 
 
-def _parity(hashes: np.ndarray) -> bytes:
-    """Bitmap with a bit set where an odd number of hashes fall."""
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """Bitmap, as 64-bit numbers, with a bit set where an odd number of hashes fall."""
     places = (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+    return np.packbits((np.bincount(places, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _common(words: int) -> Callable:
-    """Shingles that at least three sets of a batch share, with their number of sets."""
+    """Shingles of at least two sets of a batch, with their number of sets; most copies of a text do not count."""
     def run(batches):
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), words))
-            found, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-            keep = counts >= 3
+            families = {int(s[0]): s for s in shingle_sets(batch.column(0), words) if len(s)}
+            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *families.values()]), return_counts=True)
+            keep = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(counts[keep])], ["shingle", "n"])
     return run
 
@@ -87,40 +87,55 @@ def _describe(words: int, percent: int, common: np.ndarray) -> Callable:
             n, sets, groups, sketch, parity = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(groups, pa.int64()),
-                 pa.array(sketch, pa.list_(pa.int64())), pa.array(parity, pa.binary())],
+                 pa.array(sketch, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
                 ["key", "n", "set_id", "group_id", "sketch", "parity"])
     return run
 
 
-def _prefixes(words: int, percent: int, common: np.ndarray) -> Callable:
-    """One row per prefix group of a task: copies within a task give none again."""
+def _prefixes(words: int, percent: int, common: np.ndarray, wanted: np.ndarray | None = None) -> Callable:
+    """Prefix shingles of each group, once in a task; with ``wanted``, only those that this filter lets pass."""
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
-            rows = []
+            groups, prefixes = [], []
             for hashes in shingle_sets(batch.column(0), words):
                 prefix = _prefix(hashes, common, percent)
                 group = _set_id(np.append(prefix, np.uint64(len(hashes))))
                 if len(hashes) and group not in seen:
                     seen.add(group)
-                    rows.append((group, prefix.view(np.int64)))
-            group, prefix = zip(*rows) if rows else [()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(group, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                                             ["group_id", "prefix"])
+                    prefix = prefix if wanted is None else prefix[_passes(prefix, wanted)]
+                    groups.append(group)
+                    prefixes.append(prefix)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.array(groups, np.int64), [len(p) for p in prefixes])),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64))], ["group_id", "shingle"])
     return run
 
 
-def _close_parity(percent: int) -> Callable:
-    """Keep pairs whose bitmaps do not prove them too different."""
-    def run(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for k in (4, 5))
-            apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
-            total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
-            # union = (total + apart) / 2 and intersection = (total - apart) / 2
-            keep = 100 * (total - apart) >= percent * (total + apart)
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], ["a", "b"])
-    return run
+def _passes(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    places = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (wanted[places >> 6] >> (places & 63)) & 1 == 1
+
+
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size (8 MB) over a column of 64-bit hashes.
+
+    It keeps most other values out of a shuffle; an exact join follows, so a full bitmap costs time only.
+    """
+    bit = F.expr(f"pmod(pmod(h, {FILTER_BITS}), {FILTER_BITS})")  # FILTER_BITS divides 2 ** 64: signed as unsigned
+    words = hashes.toDF("h").select(bit.alias("bit")).groupBy(F.expr("CAST(bit div 64 AS INT)").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def _may_link(percent: int) -> str:
+    """Condition on sizes and bitmaps of two sets; false only where they are surely too different."""
+    apart = " + ".join(f"bit_count(parity_a[{k}] ^ parity_b[{k}])" for k in range(PARITY_BITS // 64))
+    # union = (n_a + n_b + differing) / 2 and intersection = (n_a + n_b - differing) / 2
+    return (f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent} AND "
+            f"100 * (n_a + n_b - ({apart})) >= {percent} * (n_a + n_b + ({apart}))")
 
 
 def _verify(percent: int) -> Callable:
@@ -136,35 +151,25 @@ def _verify(percent: int) -> Callable:
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough, verified on the whole sets."""
-    one = sets.select("set_id", "n", "parity")
-    a, b = (one.toDF(k, f"n_{k}", f"parity_{k}") for k in "ab")
-    close = pairs.join(a, "a").join(b, "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    ).select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(_close_parity(percent), "a long, b long").checkpoint()
-    # a bitmap of fixed size keeps most other documents out of the joins below, which are exact
-    bit = F.pmod("set_id", F.lit(FILTER_BITS))
-    marks = close.select(F.col("a").alias("set_id")).union(close.select("b")).select(bit.alias("bit")).groupBy(
-        F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits")).toPandas()
-    wanted = np.zeros(FILTER_BITS // 64, np.int64)
-    wanted[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    pairs = pairs.checkpoint()
+    wanted = _filter(pairs.select("a").union(pairs.select("b")))
 
     def whole(batches):
         seen: set[int] = set()
         for batch in batches:
-            rows = []
+            ids, sets = [], []
             for hashes in shingle_sets(batch.column(0), words):
                 set_id = _set_id(hashes)
-                place = set_id % FILTER_BITS
-                if (int(wanted[place >> 6]) >> (place & 63)) & 1 and set_id not in seen:
+                if set_id not in seen and _passes(np.array([set_id]).view(np.uint64), wanted)[0]:
                     seen.add(set_id)
-                    rows.append((set_id, hashes.tobytes()))
-            ids, hashes = zip(*rows) if rows else [()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.binary())], ["set_id", "hashes"])
+                    ids.append(set_id)
+                    sets.append(hashes.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "hashes"])
 
     full = texts.mapInArrow(whole, "set_id long, hashes binary").dropDuplicates(["set_id"])
-    return close.join(full.toDF("a", "hashes_a"), "a").join(full.toDF("b", "hashes_b"), "b").select(
+    return pairs.join(full.toDF("a", "hashes_a"), "a").join(full.toDF("b", "hashes_b"), "b").select(
         "a", "b", "hashes_a", "hashes_b").mapInArrow(_verify(percent), "a long, b long").checkpoint()
 
 
@@ -186,39 +191,38 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     common = np.sort(common.to_numpy(np.int64).view(np.uint64))
     kind = docs.schema[key].dataType.simpleString()
     members = rows.mapInArrow(_describe(words, percent, common), f"key {kind}, n long, set_id long, group_id long, "
-                              "sketch array<long>, parity binary").checkpoint()
-    sets = members.where("n > 0").dropDuplicates(["set_id"]).drop("key").checkpoint()
+                              "sketch array<long>, parity array<long>").checkpoint()
+    sets = members.where("n > 0").dropDuplicates(["set_id"]).select("set_id", "group_id", "n", "sketch", "parity").checkpoint()
+    of = lambda side: sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
 
     low = sets.select("set_id", F.explode("sketch").alias("shingle"))
     hubs = low.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = low.join(hubs, "shingle").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-    links = _links(stars, sets, texts, words, percent)
+    stars = stars.join(of("a"), "a").join(of("b"), "b").where(_may_link(percent)).select("a", "b")
+    links = _links(stars, texts, words, percent)
 
     found = connected_components(links)
-    placed = sets.select("set_id", "group_id", "n").join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "group_id", "n", F.coalesce("component", "set_id").alias("component")).checkpoint()
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
-    groups = placed.join(sizes, "component").groupBy("group_id").agg(
-        F.first("n").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.max(F.struct("size", "component")).alias("largest"))
-    posted = texts.mapInArrow(_prefixes(words, percent, common), "group_id long, prefix array<long>").dropDuplicates(["group_id"]).select(
-        "group_id", F.explode("prefix").alias("shingle")).join(groups, "group_id")
+    placed = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "group_id", "n", "parity", F.coalesce("component", "set_id").alias("component"))
+    placed = placed.join(placed.groupBy("component").agg(F.count("*").alias("size")), "component").checkpoint()
+    # most prefix shingles belong to one group only; the others are listed with their groups
+    posted = texts.mapInArrow(_prefixes(words, percent, common), "group_id long, shingle long").groupBy("shingle").agg(
+        F.min("group_id").alias("first"), F.max("group_id").alias("last")).where("first < last")
+    posted = texts.mapInArrow(_prefixes(words, percent, common, _filter(posted.select("shingle"))), "group_id long, shingle long").distinct()
+    groups = placed.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.max(F.struct("size", "component")).alias("largest"))
     # only shingles that occur in more than one component can give a new link
     same = Window.partitionBy("shingle")
-    mixed = posted.withColumns({"least": F.min("low").over(same), "most": F.max("high").over(same),
-                                "main": F.max("largest").over(same)}).where("least < most")
-    mixed = mixed.withColumn("in_main", (F.col("low") == F.col("high")) & (F.col("low") == F.col("main.component"))).select(
-        "shingle", "group_id", "n", "low", "high", "in_main").checkpoint()
-    # the shingle's largest component has no pairs of its own: each pair has a group outside it
-    left = mixed.where("NOT in_main").toDF("shingle", "g", "n_g", "low_g", "high_g", "main_g")
-    right = mixed.toDF("shingle", "h", "n_h", "low_h", "high_h", "main_h")
-    pairs = left.join(right, "shingle").where(
-        "(main_h OR g <= h) AND least(low_g, low_h) < greatest(high_g, high_h)"
-        f" AND least(n_g, n_h) * 100 >= greatest(n_g, n_h) * {percent}").select("g", "h").distinct()
-    member = placed.select("group_id", "set_id", "component")
-    pairs = pairs.join(member.toDF("g", "a", "component_a"), "g").join(member.toDF("h", "b", "component_b"), "h").where(
-        "component_a <> component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_links(pairs, sets, texts, words, percent))
+    mixed = posted.join(groups, "group_id").withColumns({
+        "least": F.min("low").over(same), "most": F.max("high").over(same), "main": F.max("largest").over(same)}).where("least < most")
+    # groups expand to their members; the largest component has no pairs of its own, so one side lies outside it
+    mixed = mixed.select("shingle", "group_id", F.col("main.component").alias("main")).join(placed, "group_id").select(
+        "shingle", "set_id", "n", "parity", "component", (F.col("component") == F.col("main")).alias("in_main")).checkpoint()
+    side = lambda k: mixed.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("set_id", "n", "parity", "component", "in_main")))
+    pairs = side("a").where("NOT in_main_a").join(side("b"), "shingle").where(
+        f"(in_main_b OR set_id_a < set_id_b) AND component_a <> component_b AND {_may_link(percent)}").select(
+        F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+    links = links.union(_links(pairs, texts, words, percent))
 
     found = connected_components(links)
     names = members.where("n > 0").groupBy("set_id").agg(F.min("key").alias("least")).join(
