@@ -7,11 +7,13 @@ flat table from its result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import decontaminate, pieces, pii, sharding, shinglejoin, toxicity
+from riskspark.llm import decontaminate, pieces, pii, sharding, shinglejoin, toxicity, urlfilter, warc
+from riskspark.session import job_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +83,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, one row for each document and item."""
     return decontaminate.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+URL_RULES = [
+    urlfilter.Rule("allow", "com", "/"), urlfilter.Rule("block", "example.com", "/en/"),
+    urlfilter.Rule("allow", "www.example.com", "/en/"), urlfilter.Rule("block", "net", "/es/"),
+    urlfilter.Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the URL rules, or else of the URL classifier, for every page."""
+    pages = _table(spark, data_dir, "pages")
+    return urlfilter.judge(pages, URL_RULES, urlfilter.word_counts(pages, "html"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives and read back through the capture index."""
+    folder = job_dir(spark, "archives", uuid.uuid4().hex)
+    directory = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_records(warc.captures(directory)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
