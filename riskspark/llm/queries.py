@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import decontaminate, pieces, pii, sharding, shinglejoin, toxicity, urlfilter, warc
+from riskspark.llm import decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
 from riskspark.session import job_dir
 
 
@@ -104,3 +104,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     directory = warc.write_archives(_table(spark, data_dir, "pages"), folder)
     return warc.read_records(warc.captures(directory)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from the four fifths that are not held out."""
+    return ppm.score(_table(spark, data_dir, "documents"), "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 1")
