@@ -31,9 +31,9 @@ from riskspark.llm.textbytes import blocks, buffers, hash_runs, hash_words, mix,
 from riskspark.session import ensure_checkpoint_dir
 
 #: Bits of the parity bitmap of a set, lowest hashes for the first round, bits of the filters.
-PARITY_BITS, SKETCH, FILTER_BITS = 512, 3, 1 << 26
-#: At most so many of the most repeated shingles are ranked last (8 MB sent to each task).
-MOST_COMMON = 1_000_000
+PARITY_BITS, SKETCH, FILTER_BITS = 512, 3, 1 << 25
+#: At most so many of the most repeated shingles are ranked last (4 MB sent to each task).
+MOST_COMMON = 500_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -118,7 +118,7 @@ def _passes(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size (8 MB) over a column of 64-bit hashes.
+    """A bitmap of fixed size (4 MB) over a column of 64-bit hashes.
 
     It keeps most other values out of a shuffle; an exact join follows, so a full bitmap costs time only.
     """
@@ -187,7 +187,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     texts = rows.select("text")
     common = texts.mapInArrow(_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = common.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()["shingle"]
+    # a shingle with over 1 / MOST_COMMON of all these counts: fewer than MOST_COMMON can have that
+    common = common.crossJoin(F.broadcast(common.agg(F.sum("n").alias("all")))).where(F.col("n") * MOST_COMMON > F.col("all"))
+    common = common.select("shingle").toPandas()["shingle"]
     common = np.sort(common.to_numpy(np.int64).view(np.uint64))
     kind = docs.schema[key].dataType.simpleString()
     members = rows.mapInArrow(_describe(words, percent, common), f"key {kind}, n long, set_id long, group_id long, "

@@ -1,0 +1,8 @@
+import pytest
+
+
+@pytest.fixture(scope="session")
+def text_spark(spark, tmp_path_factory):
+    """The shared session with a checkpoint folder of its own."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    return spark
