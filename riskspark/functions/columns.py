@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,11 @@ def before(c: str | Column, instant: datetime = OOT_START) -> Column:
     return col_of(c) < F.lit(instant)
 
 
+def in_cohort(df: DataFrame, name: str, c: str = "applied_at", start: datetime = OOT_START) -> DataFrame:
+    """Rows of the ``dev`` or ``oot`` cohort, by a plain date comparison that reaches the file scan."""
+    return df.filter(F.col(c) < F.lit(start) if name == "dev" else F.col(c) >= F.lit(start))
+
+
 def cohort(c: str | Column = "applied_at", start: datetime = OOT_START) -> Column:
     """``dev`` before the out-of-time start, ``oot`` from it on, NULL without a date."""
     x = col_of(c)

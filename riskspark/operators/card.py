@@ -24,6 +24,7 @@ from riskspark.functions.scale import ScoreScale, trunc_toward_zero
 SPECIAL_DEFAULT = -999.0
 SENTINELS = (-999.0, -998.0)  # bureau file absent, bureau timeout: never fall into intervals
 _NUM = r"\s*(-?inf|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*"
+NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTERVAL_RE = rf"^\[{_NUM},{_NUM}\)$"
 
 
@@ -37,7 +38,8 @@ def parse_card(card: DataFrame) -> DataFrame:
     b = F.trim(F.col("bin"))
     is_int = F.col("variable") == "Intercept"
     is_interval = b.rlike(INTERVAL_RE)
-    as_num = b.try_cast(T.DoubleType())
+    # a cast alone would also read category codes such as 5D as numbers
+    as_num = F.when(b.rlike(NUMBER_RE), b.try_cast(T.DoubleType()))
     lo = F.regexp_extract(b, INTERVAL_RE, 1).try_cast(T.DoubleType())
     hi = F.regexp_extract(b, INTERVAL_RE, 2).try_cast(T.DoubleType())
     empty = F.col("bin").isNull() | (b == "")

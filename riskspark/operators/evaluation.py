@@ -118,10 +118,11 @@ def auc_ks_from_cumulative(cum: DataFrame, by: list[str] | None = None) -> DataF
         F.max(gap).alias("_ks"),
         one_class.alias("_one"),
     )
-    denom = F.col("bad") * (F.col("cnt") - F.col("bad"))
+    # as doubles: with billions of each class the product exceeds a BIGINT
+    denom = F.col("bad").cast("double") * (F.col("cnt") - F.col("bad"))
     return agg.select(
         *by, F.col("cnt").cast(T.LongType()).alias("cnt"), F.col("bad").cast(T.LongType()).alias("bad"),
-        F.when(F.col("_one"), F.lit(None)).otherwise(F.try_divide(F.col("_num"), denom.cast("double"))).alias("auc"),
+        F.when(F.col("_one"), F.lit(None)).otherwise(F.try_divide(F.col("_num"), denom)).alias("auc"),
         F.when(F.col("_one"), F.lit(None)).otherwise(F.col("_ks")).alias("ks"),
     )
 

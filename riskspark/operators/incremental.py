@@ -2,13 +2,14 @@
 
 Layout under the table folder:
 
-* ``deltas/c=<first batch>/`` - the winning valid record per installment among the
+* ``deltas/c=<commit>/`` - the winning valid record per installment among the
   load batches of one commit (plus its ``last_batch``);
-* ``quarantine/c=<first batch>/`` - that commit's invalid records with a reason;
-* ``base/v=<first batch>/`` - a compacted snapshot holding every commit up to it;
+* ``quarantine/c=<commit>/`` - that commit's invalid records with a reason;
+* ``base/v=<commit>/`` - a compacted snapshot holding every commit up to it;
 * ``commits/`` - one row per committed load batch (``load_batch, commit``).
 
-A commit writes its delta (overwriting any partial attempt) and only then appends
+Commits are numbered in the order they are made, so a snapshot also tells which of them it
+holds when load batches arrive out of order. A commit writes its delta (overwriting any partial attempt) and only then appends
 its load batches to ``commits``. After a stop, the next run starts at the first
 load batch not in ``commits``; uncommitted deltas are ignored and rewritten. The
 table is the base plus the committed deltas, resolved per key by the same
@@ -100,11 +101,12 @@ def merge_deliveries(deliveries: DataFrame, table_dir: str, batches_per_commit:
         deliveries.select("load_batch").distinct(), 10_000_000, "load batches"))
     pending = [b for b in batches if b not in done]
     chunks = [pending[i:i + batches_per_commit] for i in range(0, len(pending), batches_per_commit)]
+    next_commit = max(done.values(), default=-1) + 1
     since_compact = len({c for c in done.values()}) % max(compact_every, 1)
     for n, chunk in enumerate(chunks):
         if stop_after_commits is not None and n >= stop_after_commits:
             break
-        cid = chunk[0]
+        cid = next_commit + n
         rows = deliveries.filter(F.col("load_batch").isin(chunk))
         valid, bad = split_valid(rows)
         bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine/c={cid}")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from riskspark.functions.bins import BinSpec, specs_from_table
 from riskspark.functions import sqltext as Q
-from riskspark.functions.columns import BAD_DPD, GOOD_DPD, INDETERMINATE, cohort
+from riskspark.functions.columns import BAD_DPD, GOOD_DPD, INDETERMINATE, cohort, in_cohort
 from riskspark.sources.tables import LOAN_BOOK, read_table
 
 NUMERIC_FEATURES = [
@@ -60,11 +60,11 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(spark, data_dir).filter(F.col("cohort") == "dev")
+    return in_cohort(labelled(spark, data_dir), "dev")
 
 
 def oot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(spark, data_dir).filter(F.col("cohort") == "oot")
+    return in_cohort(labelled(spark, data_dir), "oot")
 
 
 def agreed_specs(spark: SparkSession, data_dir: str) -> list[BinSpec]:

@@ -67,6 +67,12 @@ def _version_no(path: str) -> int:
     return int(path.rstrip("/").rsplit("v=", 1)[1])
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised, not taken for absence."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def latest_version(spark, path: str) -> str | None:
     """Newest complete ``v=<n>`` folder under ``path``, or None."""
     jvm = spark.sparkContext._jvm

@@ -130,18 +130,16 @@ def _latest_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each loan's newest state: the latest snapshot plus later micro-batch updates."""
     from pyspark.sql import Window
 
-    from riskspark.sources.sinks import latest_version
+    from riskspark.sources.sinks import latest_version, path_exists
 
     snap = latest_version(spark, f"{out_dir}/snapshot")
     snap_no = int(snap.rsplit("v=", 1)[1]) if snap else -1
     parts = []
     if snap is not None:
         parts.append(spark.read.parquet(snap).withColumn("batch", F.lit(snap_no)))
-    try:
+    if path_exists(spark, f"{out_dir}/updates"):  # else no micro-batch has produced output yet
         up = spark.read.parquet(f"{out_dir}/updates")
         parts.append(up.filter(F.col("batch") > snap_no).select(*LABEL_SCHEMA.fieldNames(), "batch"))
-    except Exception:  # no micro-batch has produced output yet
-        pass
     if not parts:
         return spark.createDataFrame([], LABEL_SCHEMA).withColumn("batch", F.lit(-1))
     df = parts[0]
