@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
+from riskspark.llm import bm25, decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
 from riskspark.session import job_dir
 
 
@@ -109,3 +109,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, learned from the four fifths that are not held out."""
     return ppm.score(_table(spark, data_dir, "documents"), "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 5 = 1")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for every fiftieth document."""
+    docs = _table(spark, data_dir, "documents")
+    return bm25.top_k(docs, docs.where("doc_id % 50 = 0"), k=10)

@@ -211,19 +211,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     posted = texts.mapInArrow(_prefixes(words, percent, common), "group_id long, shingle long").groupBy("shingle").agg(
         F.min("group_id").alias("first"), F.max("group_id").alias("last")).where("first < last")
     posted = texts.mapInArrow(_prefixes(words, percent, common, _filter(posted.select("shingle"))), "group_id long, shingle long").distinct()
-    groups = placed.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.max(F.struct("size", "component")).alias("largest"))
-    # only shingles that occur in more than one component can give a new link
+    # groups expand to their members; only shingles that occur in more than one component can give a new link
     same = Window.partitionBy("shingle")
-    mixed = posted.join(groups, "group_id").withColumns({
-        "least": F.min("low").over(same), "most": F.max("high").over(same), "main": F.max("largest").over(same)}).where("least < most")
-    # groups expand to their members; the largest component has no pairs of its own, so one side lies outside it
-    mixed = mixed.select("shingle", "group_id", F.col("main.component").alias("main")).join(placed, "group_id").select(
-        "shingle", "set_id", "n", "parity", "component", (F.col("component") == F.col("main")).alias("in_main")).checkpoint()
-    side = lambda k: mixed.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("set_id", "n", "parity", "component", "in_main")))
-    pairs = side("a").where("NOT in_main_a").join(side("b"), "shingle").where(
-        f"(in_main_b OR set_id_a < set_id_b) AND component_a <> component_b AND {_may_link(percent)}").select(
-        F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+    mixed = posted.join(placed, "group_id").withColumns({
+        "least": F.min("component").over(same), "most": F.max("component").over(same),
+        "main": F.max(F.struct("size", "component")).over(same)}).where("least < most")
+    mixed = mixed.withColumn("in_main", F.col("component") == F.col("main.component"))
+    side = lambda rows, *by: (rows.select(*by, *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c not in by)) for k in "ab")
+    pair = (F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
+    # the shingle's largest component has no pairs of its own: one side lies outside it
+    a, b = side(mixed.select("shingle", "set_id", "n", "parity", "component", "in_main"), "shingle")
+    pairs = a.where("NOT in_main_a").join(b, "shingle").where(
+        f"(in_main_b OR set_id_a < set_id_b) AND component_a <> component_b AND {_may_link(percent)}").select(*pair)
+    # members of one group share their prefix, also where no other group has any of it
+    a, b = side(placed.select("group_id", "set_id", "n", "parity", "component"), "group_id")
+    within = a.join(b, "group_id").where(f"set_id_a < set_id_b AND component_a <> component_b AND {_may_link(percent)}").select(*pair)
+    pairs = pairs.union(within).distinct()
     links = links.union(_links(pairs, texts, words, percent))
 
     found = connected_components(links)

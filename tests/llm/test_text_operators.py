@@ -3,11 +3,12 @@
 All texts, addresses, numbers and labels below are invented for the tests.
 """
 
+import math
 import os
 import random
 import re
 
-from riskspark.llm import decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
+from riskspark.llm import bm25, decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
 
 WORDS = [a + b for a in "ba ke li mo nu pra stri".split() for b in "ton ver sil gar dop men".split()]
 SCHEMA = "doc_id long, text string, n long, key string, shard string"  # the last three clash with inner names
@@ -159,3 +160,22 @@ def test_language_model_prefers_text_like_its_corpus(text_spark):
     assert rows[195].score / 51 > rows[200].score / 49 + 0.5
     assert rows[201].n_tokens == 1 and all(r.score <= 0 for r in rows.values())
     assert ppm.score(frame(text_spark, []), "false").count() == 0
+
+
+def test_search_equals_a_full_scan(text_spark):
+    texts = [prose(i, 5 + i % 60) for i in range(400)] + odd_texts()
+    words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    mean, want = sum(map(len, words)) / len(words), {}
+    held = {w: sum(w in own for own in map(set, words)) for own in words for w in own}
+    for q in range(0, len(texts), 50):
+        scores = []
+        for d, own in enumerate(words):
+            score = sum(math.log(1 + (len(words) - held[w] + 0.5) / (held[w] + 0.5)) * 2.2 * own.count(w)
+                        / (own.count(w) + 1.2 * (0.25 + 0.75 * len(own) / mean)) for w in set(words[q]) & set(own))
+            scores += [(-round(score, 7), d)] if score else []
+        want[q] = [d for _, d in sorted(scores)[:10]]
+    docs = frame(text_spark, texts)
+    found = {}
+    for r in bm25.top_k(docs, docs.where("doc_id % 50 = 0")).orderBy("query", "rank").collect():
+        found.setdefault(r.query, []).append(r.doc)
+    assert found == {q: d for q, d in want.items() if d}
