@@ -21,8 +21,8 @@ from riskspark.llm.textbytes import blocks, buffers, hash_words, split_words
 from riskspark.session import job_dir
 
 K1, B = 1.2, 0.75
-#: Text bytes of a shard, on average, documents of an index block, and query rows searched together.
-SHARD_BYTES, BLOCK_DOCS = 64 << 20, 64
+#: Text bytes of a shard, on average, and documents of an index block.
+SHARD_BYTES, BLOCK_DOCS = 16 << 20, 64
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -213,10 +213,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     posted = texts.mapInArrow(_prefixes(words, percent, common, _filter(posted.select("shingle"))), "group_id long, shingle long").distinct()
     # groups expand to their members; only shingles that occur in more than one component can give a new link
     same = Window.partitionBy("shingle")
-    mixed = posted.join(placed, "group_id").withColumns({
+    mixed = posted.join(placed.drop("parity"), "group_id").withColumns({
         "least": F.min("component").over(same), "most": F.max("component").over(same),
         "main": F.max(F.struct("size", "component")).over(same)}).where("least < most")
-    mixed = mixed.withColumn("in_main", F.col("component") == F.col("main.component"))
+    mixed = mixed.select("shingle", "set_id", "n", "component", (F.col("component") == F.col("main.component")).alias("in_main"))
+    mixed = mixed.join(placed.select("set_id", "parity"), "set_id")
     side = lambda rows, *by: (rows.select(*by, *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c not in by)) for k in "ab")
     pair = (F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
     # the shingle's largest component has no pairs of its own: one side lies outside it

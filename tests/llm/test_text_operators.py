@@ -8,12 +8,21 @@ import os
 import random
 import re
 
+import pytest
+
 from riskspark.llm import bm25, decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
 
 WORDS = [a + b for a in "ba ke li mo nu pra stri".split() for b in "ton ver sil gar dop men".split()]
 SCHEMA = "doc_id long, text string, n long, key string, shard string"  # the last three clash with inner names
 
 
+@pytest.fixture(scope="module")
+def text_spark(spark, tmp_path_factory):
+    """The shared session with a checkpoint folder of its own."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    return spark
+
+
 def frame(spark, texts, start=0):
     return spark.createDataFrame([(i, t, 1, "k", "s") for i, t in enumerate(texts, start)], SCHEMA)
 
