@@ -10,8 +10,12 @@ prefixes). The join runs in these steps:
    hashes. It finds most large families of near copies without comparing their members
    with each other.
 3. Groups that share a prefix shingle but do not lie in one component yet are expanded to their
-   members. Pairs of these pass a filter on size and on a parity bitmap (a lower bound of the
-   number of differing shingles) and are verified on the whole shingle sets.
+   members. A second round compares one set of each component with one of the shingle's main
+   component, the last round all members of what is still apart.
+
+Pairs of each round pass filters on size and on parity bitmaps (a lower bound of the number
+of differing shingles), first short ones, then ones that grow with the sets, and are
+verified on the whole shingle sets.
 
 Components are exact: every link that could join two components is verified. Pairs inside
 a component are never enumerated. Shingle sets are compared by 64-bit hashes.
@@ -86,9 +90,9 @@ def _describe(words: int, percent: int, common: np.ndarray) -> Callable:
                              hashes[:SKETCH].view(np.int64), _parity(hashes)))
             n, sets, groups, sketch, parity = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(groups, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(groups, pa.int64()),
                  pa.array(sketch, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
-                ["key", "n", "set_id", "group_id", "sketch", "parity"])
+                ["key", "text_id", "n", "set_id", "group_id", "sketch", "parity"])
     return run
 
 
@@ -138,39 +142,75 @@ def _may_link(percent: int) -> str:
             f"100 * (n_a + n_b - ({apart})) >= {percent} * (n_a + n_b + ({apart}))")
 
 
-def _verify(percent: int) -> Callable:
+def _fine_bitmap(hashes: np.ndarray) -> bytes:
+    """Size of a set and its parity bitmap, of about four to eight bits for each shingle."""
+    places = max(PARITY_BITS, 4 << len(hashes).bit_length())
+    bits = np.bincount((hashes % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.int64(len(hashes)).tobytes() + np.packbits(bits.astype(np.uint8)).tobytes()
+
+
+def _bitmaps_close(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """False only where the sets of two fine bitmaps are surely too different."""
+    n = int(a[:8].view(np.int64)[0] + b[:8].view(np.int64)[0])
+    size = min(len(a), len(b)) - 8
+    # a longer bitmap folds to the length of the shorter one
+    a, b = (np.bitwise_xor.reduce(x[8:].reshape(-1, size)) for x in (a, b))
+    apart = int(np.bitwise_count(a ^ b).sum())
+    return 100 * (n - apart) >= percent * (n + apart)
+
+
+def _sets_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([a.view(np.uint64), b.view(np.uint64)]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _keep(test: Callable, percent: int) -> Callable:
     def run(batches):
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]))
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            keep = [test(np.frombuffer(a.as_buffer(), np.uint8), np.frombuffer(b.as_buffer(), np.uint8), percent)
+                    for a, b in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough, verified on the whole sets."""
-    pairs = pairs.checkpoint()
-    wanted = _filter(pairs.select("a").union(pairs.select("b")))
-
-    def whole(batches):
+def _forms(words: int, wanted: np.ndarray, form: Callable) -> Callable:
+    """(set_id, form of the set) of the texts whose ids pass the filter ``wanted``, once in a task."""
+    def run(batches):
         seen: set[int] = set()
         for batch in batches:
-            ids, sets = [], []
-            for hashes in shingle_sets(batch.column(0), words):
+            ids, forms = [], []
+            chosen = _passes(batch.column(1).to_numpy().view(np.uint64), wanted)
+            for hashes in shingle_sets(batch.column(0).filter(pa.array(chosen)), words):
                 set_id = _set_id(hashes)
-                if set_id not in seen and _passes(np.array([set_id]).view(np.uint64), wanted)[0]:
+                if set_id not in seen:
                     seen.add(set_id)
                     ids.append(set_id)
-                    sets.append(hashes.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "hashes"])
+                    forms.append(form(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(forms, pa.binary())], ["set_id", "form"])
+    return run
+
+
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that are similar enough: fine bitmaps first, then the whole sets."""
+    pairs = pairs.checkpoint()
+    for form, test in ((_fine_bitmap, _bitmaps_close), (np.ndarray.tobytes, _sets_similar)):
+        ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b"))
+        wanted = _filter(sets.join(ends, "set_id", "left_semi").select("text_id"))
+        full = texts.mapInArrow(_forms(words, wanted, form), "set_id long, form binary").dropDuplicates(["set_id"])
+        pairs = pairs.join(full.toDF("a", "form_a"), "a").join(full.toDF("b", "form_b"), "b").select(
+            "a", "b", "form_a", "form_b").mapInArrow(_keep(test, percent), "a long, b long").checkpoint()
+    return pairs
 
-    full = texts.mapInArrow(whole, "set_id long, hashes binary").dropDuplicates(["set_id"])
-    return pairs.join(full.toDF("a", "hashes_a"), "a").join(full.toDF("b", "hashes_b"), "b").select(
-        "a", "b", "hashes_a", "hashes_b").mapInArrow(_verify(percent), "a long, b long").checkpoint()
+
+def _undecided(rows: DataFrame) -> DataFrame:
+    """Rows (shingle, set_id, component, ...) whose shingle occurs in several components.
+
+    ``main`` is the component with most sets at the shingle, ``hub`` its smallest set there.
+    """
+    found = rows.groupBy("shingle", "component").agg(F.count("*").alias("sets"), F.min("set_id").alias("hub")).groupBy("shingle").agg(
+        F.count("*").alias("components"), F.max(F.struct("sets", "component", "hub")).alias("top")).where("components > 1")
+    return rows.join(found.select("shingle", F.col("top.component").alias("main"), F.col("top.hub").alias("hub")), "shingle")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -185,50 +225,48 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    texts = rows.select("text")
+    texts = rows.select("text", F.xxhash64("text").alias("text_id"))
     common = texts.mapInArrow(_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     # a shingle with over 1 / MOST_COMMON of all these counts: fewer than MOST_COMMON can have that
     common = common.crossJoin(F.broadcast(common.agg(F.sum("n").alias("all")))).where(F.col("n") * MOST_COMMON > F.col("all"))
     common = common.select("shingle").toPandas()["shingle"]
     common = np.sort(common.to_numpy(np.int64).view(np.uint64))
     kind = docs.schema[key].dataType.simpleString()
-    members = rows.mapInArrow(_describe(words, percent, common), f"key {kind}, n long, set_id long, group_id long, "
-                              "sketch array<long>, parity array<long>").checkpoint()
-    sets = members.where("n > 0").dropDuplicates(["set_id"]).select("set_id", "group_id", "n", "sketch", "parity").checkpoint()
+    members = rows.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+        _describe(words, percent, common), f"key {kind}, text_id long, n long, set_id long, group_id long, "
+        "sketch array<long>, parity array<long>").checkpoint()
+    # any text of a set stands for it
+    sets = members.where("n > 0").dropDuplicates(["set_id"]).drop("key").checkpoint()
     of = lambda side: sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
 
     low = sets.select("set_id", F.explode("sketch").alias("shingle"))
     hubs = low.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = low.join(hubs, "shingle").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
-    stars = stars.join(of("a"), "a").join(of("b"), "b").where(_may_link(percent)).select("a", "b")
-    links = _links(stars, texts, words, percent)
+    alike = lambda pairs: pairs.join(of("a"), "a").join(of("b"), "b").where(_may_link(percent)).select("a", "b")
+    links = _links(alike(stars), sets, texts, words, percent)
+    place = lambda rows, links: rows.join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
 
-    found = connected_components(links)
-    placed = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "group_id", "n", "parity", F.coalesce("component", "set_id").alias("component"))
-    placed = placed.join(placed.groupBy("component").agg(F.count("*").alias("size")), "component").checkpoint()
     # most prefix shingles belong to one group only; the others are listed with their groups
     posted = texts.mapInArrow(_prefixes(words, percent, common), "group_id long, shingle long").groupBy("shingle").agg(
         F.min("group_id").alias("first"), F.max("group_id").alias("last")).where("first < last")
     posted = texts.mapInArrow(_prefixes(words, percent, common, _filter(posted.select("shingle"))), "group_id long, shingle long").distinct()
+    # members of one group share their prefix, also where no other group has any of it: the group counts as a shingle
+    posted = posted.union(sets.groupBy("group_id").count().where("count > 1").select("group_id", "group_id"))
     # groups expand to their members; only shingles that occur in more than one component can give a new link
-    same = Window.partitionBy("shingle")
-    mixed = posted.join(placed.drop("parity"), "group_id").withColumns({
-        "least": F.min("component").over(same), "most": F.max("component").over(same),
-        "main": F.max(F.struct("size", "component")).over(same)}).where("least < most")
-    mixed = mixed.select("shingle", "set_id", "n", "component", (F.col("component") == F.col("main.component")).alias("in_main"))
-    mixed = mixed.join(placed.select("set_id", "parity"), "set_id")
-    side = lambda rows, *by: (rows.select(*by, *(F.col(c).alias(f"{c}_{k}") for c in rows.columns if c not in by)) for k in "ab")
-    pair = (F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-    # the shingle's largest component has no pairs of its own: one side lies outside it
-    a, b = side(mixed.select("shingle", "set_id", "n", "parity", "component", "in_main"), "shingle")
-    pairs = a.where("NOT in_main_a").join(b, "shingle").where(
-        f"(in_main_b OR set_id_a < set_id_b) AND component_a <> component_b AND {_may_link(percent)}").select(*pair)
-    # members of one group share their prefix, also where no other group has any of it
-    a, b = side(placed.select("group_id", "set_id", "n", "parity", "component"), "group_id")
-    within = a.join(b, "group_id").where(f"set_id_a < set_id_b AND component_a <> component_b AND {_may_link(percent)}").select(*pair)
-    pairs = pairs.union(within).distinct()
-    links = links.union(_links(pairs, texts, words, percent))
+    placed = posted.join(place(sets.select("set_id", "group_id"), links), "group_id").select("shingle", "set_id", "component").checkpoint()
+    mixed = _undecided(placed).checkpoint()
+    stars = mixed.where("component <> main").groupBy("shingle", "component", "hub").agg(F.min("set_id").alias("b")).select(
+        F.col("hub").alias("a"), "b").distinct()
+    links = links.union(_links(alike(stars), sets, texts, words, percent))
+
+    # what is still apart is compared in full, but a shingle's main component has no pairs of its own
+    mixed = _undecided(place(mixed.select("shingle", "set_id"), links)).join(sets.select("set_id", "n", "parity"), "set_id").checkpoint()
+    a, b = (mixed.select("shingle", "main", *(F.col(c).alias(f"{c}_{k}") for c in ("set_id", "component", "n", "parity"))) for k in "ab")
+    pairs = a.where("component_a <> main").join(b.drop("main"), "shingle").where(
+        f"(component_b = main OR set_id_a < set_id_b) AND component_a <> component_b AND {_may_link(percent)}").select(
+        F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+    links = links.union(_links(pairs, sets, texts, words, percent))
 
     found = connected_components(links)
     names = members.where("n > 0").groupBy("set_id").agg(F.min("key").alias("least")).join(
