@@ -10,8 +10,8 @@ prefixes). The join runs in these steps:
    hashes. It finds most large families of near copies without comparing their members
    with each other.
 3. Groups that share a prefix shingle but do not lie in one component yet are expanded to their
-   members. A second round compares one set of each component with one of the shingle's main
-   component, the last round all members of what is still apart.
+   members. A second round compares one set of each component with a few others of the shingle,
+   the last round all members of what is still apart.
 
 Pairs of each round pass filters on size and on parity bitmaps (a lower bound of the number
 of differing shingles), first short ones, then ones that grow with the sets, and are
@@ -38,6 +38,8 @@ from riskspark.session import ensure_checkpoint_dir
 PARITY_BITS, SKETCH, FILTER_BITS = 512, 3, 1 << 25
 #: At most so many of the most repeated shingles are ranked last (4 MB sent to each task).
 MOST_COMMON = 500_000
+#: Sets of a shingle that the second round compares with one set of each of its components.
+HUBS = 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -204,13 +206,16 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
 
 
 def _undecided(rows: DataFrame) -> DataFrame:
-    """Rows (shingle, set_id, component, ...) whose shingle occurs in several components.
+    """(shingle, main, hubs) of the shingles that occur in several components of ``rows(shingle, set_id, component)``.
 
-    ``main`` is the component with most sets at the shingle, ``hub`` its smallest set there.
+    ``main`` is the component with most sets at the shingle; ``hubs`` are up to ``HUBS`` of all sets there.
     """
-    found = rows.groupBy("shingle", "component").agg(F.count("*").alias("sets"), F.min("set_id").alias("hub")).groupBy("shingle").agg(
-        F.count("*").alias("components"), F.max(F.struct("sets", "component", "hub")).alias("top")).where("components > 1")
-    return rows.join(found.select("shingle", F.col("top.component").alias("main"), F.col("top.hub").alias("hub")), "shingle")
+    least = [F.min(F.expr(f"CASE WHEN pmod(set_id, {HUBS}) = {k} THEN struct(set_id AS a, component AS of) END")) for k in range(HUBS)]
+    parts = rows.groupBy("shingle", "component").agg(F.count("*").alias("sets"), *(x.alias(f"hub{k}") for k, x in enumerate(least)))
+    return parts.groupBy("shingle").agg(
+        F.count("*").alias("components"), F.max(F.struct("sets", "component")).alias("top"),
+        F.array_compact(F.array(*(F.min(f"hub{k}") for k in range(HUBS)))).alias("hubs")).where("components > 1").select(
+        "shingle", F.col("top.component").alias("main"), "hubs")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
@@ -256,12 +261,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     # groups expand to their members; only shingles that occur in more than one component can give a new link
     placed = posted.join(place(sets.select("set_id", "group_id"), links), "group_id").select("shingle", "set_id", "component").checkpoint()
     mixed = _undecided(placed).checkpoint()
-    stars = mixed.where("component <> main").groupBy("shingle", "component", "hub").agg(F.min("set_id").alias("b")).select(
-        F.col("hub").alias("a"), "b").distinct()
+    stars = placed.groupBy("shingle", "component").agg(F.min("set_id").alias("b")).join(mixed, "shingle").select(
+        "component", "b", F.explode("hubs").alias("hub")).where("component <> hub.of").select(
+        F.least("hub.a", "b").alias("a"), F.greatest("hub.a", "b").alias("b")).distinct()
     links = links.union(_links(alike(stars), sets, texts, words, percent))
 
     # what is still apart is compared in full, but a shingle's main component has no pairs of its own
-    mixed = _undecided(place(mixed.select("shingle", "set_id"), links)).join(sets.select("set_id", "n", "parity"), "set_id").checkpoint()
+    placed = place(placed.join(mixed, "shingle", "left_semi").select("shingle", "set_id"), links).checkpoint()
+    mixed = placed.join(_undecided(placed).drop("hubs"), "shingle").join(sets.select("set_id", "n", "parity"), "set_id").checkpoint()
     a, b = (mixed.select("shingle", "main", *(F.col(c).alias(f"{c}_{k}") for c in ("set_id", "component", "n", "parity"))) for k in "ab")
     pairs = a.where("component_a <> main").join(b.drop("main"), "shingle").where(
         f"(component_b = main OR set_id_a < set_id_b) AND component_a <> component_b AND {_may_link(percent)}").select(
