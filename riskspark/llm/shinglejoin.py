@@ -24,10 +24,11 @@ a component are never enumerated. Shingle sets are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.llm.components import connected_components
@@ -40,6 +41,8 @@ PARITY_BITS, SKETCH, FILTER_BITS = 512, 3, 1 << 25
 MOST_COMMON = 500_000
 #: Sets of a shingle that the second round compares with one set of each of its components.
 HUBS = 8
+#: Spark setting that removes the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -218,6 +221,17 @@ def _undecided(rows: DataFrame) -> DataFrame:
         "shingle", F.col("top.component").alias("main"), "hubs")
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let the queries made inside remove their shuffle files when they end: each result is read from its checkpoint."""
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id) per row of ``docs``.
@@ -229,6 +243,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     name no component. Repeated rows link with each other; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    with _shuffles_removed(docs.sparkSession):
+        return _components(docs, key, text, words, percent)
+
+
+def _components(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     texts = rows.select("text", F.xxhash64("text").alias("text_id"))
     common = texts.mapInArrow(_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
