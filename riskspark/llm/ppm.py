@@ -1,17 +1,14 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-Each word of a text is predicted from the longest context that knows it, and each context
-that does not know it costs an escape:
-
-1. the text so far (adaptive): words that it has used already, blended in by how much it repeats itself;
-2. the training corpus (pretrained): counts of all its words;
-3. a trie of byte contexts (pretrained): a word outside the corpus is spelled byte by byte, each
-   from the longest run of up to ``ORDER`` bytes before it that the trie knows.
+A text is read as its words, a blank after each, and an end. Every byte is predicted from the
+longest run of up to ``ORDER`` bytes before it, across blanks, that the training corpus knows;
+each context that does not know the byte costs an escape. Words that the text has used
+already are blended in by how much it repeats itself.
 
 Escapes are estimated by the number of distinct symbols seen in a context (method C), and
 bytes that a longer context would have predicted are excluded from the shorter one.
 
-Corpus counts grow with the corpus and are never sent to every task. Texts are dealt into
+Word counts grow with the corpus and are never sent to every task. Texts are dealt into
 blocks of bounded size, and each block meets the counts of just its own words. The byte trie
 has at most ``NODES`` longest contexts and travels with the scoring function.
 """
@@ -31,7 +28,7 @@ from riskspark.session import job_dir
 
 #: Bytes of text in a block, on average.
 TEXT_BLOCK = 16 << 20
-_END = 32  # the byte that ends a word
+_BLANK, _END = 32, 255  # after a word, and after a text; UTF-8 has no byte 255
 #: Bytes before a byte that predict it, and the most nodes of the trie.
 ORDER, NODES = 5, 1 << 20
 #: Weight of a text's own words once it repeats them all the time.
@@ -47,17 +44,33 @@ class Level(NamedTuple):
     escapes: np.ndarray    # log10 probability of passing on, with the exclusion that follows
 
 
-def _grams(words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(number of the ORDER bytes before and the byte, word) for every byte of some words and the blank after each."""
-    lengths = words.lengths[which] + 1
-    owner = np.repeat(np.arange(len(which)), lengths)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.minimum(words.starts[which][owner] + step, len(words.data) - 1)
-    byte = np.where(step == lengths[owner] - 1, _END, words.data[at]).astype(np.int64)
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the ORDER bytes before and the byte, for every byte; first byte of each token).
+
+    The tokens of a text are its words, each with the blank after it, and its end. Ends stand
+    before the first byte of a text.
+    """
+    texts = len(words.bounds) - 1
+    ends = words.bounds[1:] + np.arange(texts)
+    lengths = np.ones(len(words.starts) + texts, np.int64)
+    spelled = np.ones(len(lengths), bool)
+    spelled[ends] = False
+    lengths[spelled] += words.lengths
+    after = np.cumsum(lengths)
+    byte, inner = np.full(int(lengths.sum()), _BLANK, np.int64), np.ones(int(lengths.sum()), bool)
+    inner[after - 1] = False
+    before = np.cumsum(words.lengths) - words.lengths
+    byte[inner] = words.data[np.repeat(words.starts - before, words.lengths) + np.arange(words.lengths.sum())]
+    byte[after[ends] - 1] = _END
     gram = byte.copy()
     for k in range(1, ORDER + 1):
-        gram |= np.where(step >= k, np.roll(byte, k), _END) << 8 * k
-    return gram, owner
+        gram[k:] |= byte[:-k] << 8 * k
+    first = np.concatenate([[0], after[ends]])
+    for k in range(ORDER):  # contexts do not reach into the text before
+        at = first[:-1][first[:-1] + k < first[1:]] + k
+        own = (1 << 8 * (k + 1)) - 1
+        gram[at] = gram[at] & own | (1 << 8 * (ORDER + 1)) - 1 - own
+    return gram, after - lengths
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,9 +100,8 @@ def build_trie(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     return levels
 
 
-def spell(trie: list[Level], words: Words, which: np.ndarray) -> np.ndarray:
-    """log10 probability of the spelling of some words."""
-    grams, owner = _grams(words, which)
+def spell(trie: list[Level], grams: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each gram after the others."""
     cost, left = np.zeros(len(grams)), np.arange(len(grams))
     for k in range(ORDER, -1, -1):
         gram = grams[left] & (1 << 8 * (k + 1)) - 1
@@ -99,25 +111,14 @@ def spell(trie: list[Level], words: Words, which: np.ndarray) -> np.ndarray:
         at, seen = _find(trie[k].contexts, gram >> 8)
         cost[left[seen]] += trie[k].escapes[at[seen]]
     cost[left] += np.log10(1 / 256)
-    return np.bincount(owner, cost, len(which))
-
+    return cost
 
-def score_words(words: Words, hashes: np.ndarray, counts: np.ndarray, end_count: int, total: int, kinds: int,
-                trie: list[Level]) -> np.ndarray:
-    """log10 probability of each text: its words, then its end.
 
-    ``counts`` has the training count of each word; ``total`` and ``kinds`` count all training
-    tokens and the distinct ones, ends included.
-    """
+def score_words(words: Words, hashes: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, from that of the spelling of each token (see ``_grams``)."""
     texts = len(words.bounds) - 1
-    scale = max(total + kinds, 1)
-    known = np.where(counts > 0, counts / scale, 0.0)
-    static = np.log10(np.where(counts > 0, known, kinds / scale if kinds else 1.0))
-    novel = np.flatnonzero(counts == 0)
-    if len(novel):
-        _, example, which = np.unique(hashes[novel], return_index=True, return_inverse=True)
-        static[novel] += spell(trie, words, novel[example])[which]
     text = np.repeat(np.arange(texts), np.diff(words.bounds))
+    static = spelling[np.arange(len(hashes)) + text]
     order = np.lexsort((np.arange(len(hashes)), hashes, text))
     fresh = np.ones(len(hashes), bool)  # first use of the word in its text
     fresh[order[1:]] = (hashes[order[1:]] != hashes[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
@@ -134,7 +135,7 @@ def score_words(words: Words, hashes: np.ndarray, counts: np.ndarray, end_count:
     cost = np.where(np.isfinite(cost), cost, static + np.log10(1 - own))
     size = np.diff(words.bounds)
     repeats = 1 - np.bincount(text, fresh, texts) / (size + 1)
-    end = np.log10(1 - OWN_WEIGHT * np.where(size > 0, repeats, 0.0)) + np.log10(max(end_count, 0.5) / scale)
+    end = np.log10(1 - OWN_WEIGHT * np.where(size > 0, repeats, 0.0)) + spelling[words.bounds[1:] + np.arange(texts)]
     return np.bincount(text, cost, texts) + end
 
 
@@ -171,8 +172,7 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
             offsets, data = buffers(batch.column(0))
             grams = [np.zeros(0, np.int64)]
             for a, b in blocks(offsets):
-                words = split_words(offsets[a:b + 1], data)
-                grams.append(_grams(words, np.unique(hash_words(words), return_index=True)[1])[0])
+                grams.append(_grams(split_words(offsets[a:b + 1], data))[0])
             grams, n = np.unique(np.concatenate(grams), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
@@ -199,9 +199,10 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
             hashes = hash_words(words)
             of = n[np.searchsorted(known, hashes)] if len(hashes) else np.zeros(0, np.int64)
             text = np.repeat(np.arange(b - a), np.diff(words.bounds))
+            grams, tokens = _grams(words)
             out.append((np.diff(words.bounds) + 1, np.bincount(text, of > 0, b - a) + (ends > 0),
                         np.bincount(text, np.log10(of + 0.5) - smooth, b - a) + np.log10(ends + 0.5) - smooth,
-                        score_words(words, hashes, of, ends, total, kinds, trie)))
+                        score_words(words, hashes, np.add.reduceat(spell(trie, grams), tokens))))
         tokens, hits, base, model = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0)] * 4
         return pa.table({"key": texts["key"], "held_out": texts["held_out"], "n_tokens": pa.array(tokens.astype(np.int64)),
                          "n_known": pa.array(hits.astype(np.int64)), "train_tokens": pa.array(np.full(len(tokens), total)),

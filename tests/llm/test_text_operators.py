@@ -171,6 +171,12 @@ def test_language_model_prefers_text_like_its_corpus(text_spark):
     assert ppm.score(frame(text_spark, []), "false").count() == 0
 
 
+def test_language_model_knows_the_order_of_words(text_spark):
+    texts = ["red fox blue owl " * 5] * 40 + ["red fox blue owl", "fox red owl blue"]
+    rows = {r.doc_id: r.score for r in ppm.score(frame(text_spark, texts), "doc_id >= 40").collect()}
+    assert rows[40] > rows[41] + 2
+
+
 def test_search_equals_a_full_scan(text_spark):
     texts = [prose(i, 5 + i % 60) for i in range(400)] + odd_texts()
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
