@@ -8,9 +8,10 @@ already are blended in by how much it repeats itself.
 Escapes are estimated by the number of distinct symbols seen in a context (method C), and
 bytes that a longer context would have predicted are excluded from the shorter one.
 
-Word counts grow with the corpus and are never sent to every task. Texts are dealt into
-blocks of bounded size, and each block meets the counts of just its own words. The byte trie
-has at most ``NODES`` longest contexts and travels with the scoring function.
+Counts grow with the corpus and are never sent to every task. Texts are dealt into blocks of
+bounded size. The trie is dealt out by the last ``TOP`` bytes of the contexts, which keeps all
+longer contexts of a byte together; only contexts shorter than that travel with each task. Each
+block then meets the word counts and byte probabilities of just its own words and bytes.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from riskspark.session import job_dir
 #: Bytes of text in a block, on average.
 TEXT_BLOCK = 16 << 20
 _BLANK, _END = 32, 255  # after a word, and after a text; UTF-8 has no byte 255
-#: Bytes before a byte that predict it, and the most nodes of the trie.
-ORDER, NODES = 5, 1 << 20
+#: Bytes before a byte that predict it, and those that name a part of the trie.
+ORDER, TOP = 5, 3
+#: Longest contexts with their byte in a part of the trie, on average.
+PART_GRAMS = 1 << 14
 #: Weight of a text's own words once it repeats them all the time.
 OWN_WEIGHT = 0.6
 
@@ -81,10 +84,10 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
-def build_trie(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Levels for contexts of 0 to ORDER bytes, from the counts of the longest grams."""
-    levels: list[Level] = []
-    for k in range(ORDER + 1):
+def build_trie(grams: np.ndarray, counts: np.ndarray, shorter: list[Level], order: int) -> list[Level]:
+    """``shorter``, the levels of the first contexts, and those up to ``order`` bytes from the counts of longer grams."""
+    levels = list(shorter)
+    for k in range(len(levels), order + 1):
         own, which = np.unique(grams & (1 << 8 * (k + 1)) - 1, return_inverse=True)
         n = np.bincount(which, counts, len(own))
         contexts, of = np.unique(own >> 8, return_inverse=True)
@@ -155,60 +158,76 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(number)).cast("int"))
 
     def count(table: pa.Table) -> pa.Table:
-        found, n = [], []
+        found, n = ([], []), ([], [])
         offsets, data = buffers(table["text"])
         learned = ~table["held_out"].to_numpy()
         for a, b in blocks(offsets):
             words = split_words(offsets[a:b + 1], data)
-            found.append(hash_words(words))
-            n.append(np.repeat(learned[a:b], np.diff(words.bounds)))
-        hashes, which = np.unique(np.concatenate(found), return_inverse=True)
-        return pa.table({"block": pa.array(np.full(len(hashes), table["block"][0].as_py(), np.int32)),
-                         "word": pa.array(hashes.view(np.int64)),
-                         "n": pa.array(np.bincount(which, np.concatenate(n), len(hashes)).astype(np.int64))})
-
-    def spellings(batches):
-        for batch in batches:
-            offsets, data = buffers(batch.column(0))
-            grams = [np.zeros(0, np.int64)]
-            for a, b in blocks(offsets):
-                grams.append(_grams(split_words(offsets[a:b + 1], data))[0])
-            grams, n = np.unique(np.concatenate(grams), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
-
-    folder = job_dir(spark, "word-counts", uuid.uuid4().hex)
-    rows.groupBy("block").applyInArrow(count, "block int, word long, n long").write.parquet(folder)
-    held = spark.read.parquet(folder).withColumn("count", F.sum("n").over(Window.partitionBy("word")))
-    total, kinds = spark.read.parquet(folder).groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").agg(F.sum("n"), F.count("*")).first()
+            grams, tokens = _grams(words)
+            size = np.diff(words.bounds)
+            letters = np.add.reduceat(np.diff(np.append(tokens, len(grams))), words.bounds[:-1] + np.arange(b - a))
+            for kind, ids, own in ((0, hash_words(words).view(np.int64), size), (1, grams, letters)):
+                used = np.repeat(learned[a:b], own)
+                for part, weight in ((ids[used], 1), (ids[~used], 0)):
+                    ids_of, times = np.unique(part, return_counts=True)
+                    found[kind].append(ids_of)
+                    n[kind].append(times * weight)
+        out = []
+        for kind in (0, 1):
+            ids, which = np.unique(np.concatenate(found[kind]), return_inverse=True)
+            out.append((np.full(len(ids), kind == 1), ids, np.bincount(which, np.concatenate(n[kind]), len(ids)).astype(np.int64)))
+        spelling, ids, times = (np.concatenate(x) for x in zip(*out))
+        return pa.table({"block": pa.array(np.full(len(ids), table["block"][0].as_py(), np.int32)),
+                         "spelling": pa.array(spelling), "id": pa.array(ids), "n": pa.array(times)})
+
+    # words (by hash) and grams of each block, with their counts in the texts to learn from
+    folder = job_dir(spark, "text-counts", uuid.uuid4().hex)
+    rows.groupBy("block").applyInArrow(count, "block int, spelling boolean, id long, n long").write.parquet(f"{folder}/blocks")
+    counts = spark.read.parquet(f"{folder}/blocks")
+    words = counts.where("NOT spelling")
+    held = words.withColumn("value", F.sum("n").over(Window.partitionBy("id")).cast("double"))
+    total, kinds = words.groupBy("id").agg(F.sum("n").alias("n")).where("n > 0").agg(F.sum("n"), F.count("*")).first()
     total, kinds = int(total or 0) + ends, int(kinds or 0) + (ends > 0)
-    nodes = rows.where("NOT held_out").select("text").mapInArrow(spellings, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n"))
-    # rare spellings fall back on shorter contexts, so at most NODES grams are kept
-    grams = nodes.crossJoin(F.broadcast(nodes.agg(F.sum("n").alias("all")))).where(F.col("n") * NODES >= F.col("all")).orderBy("gram").toPandas()
-    trie = build_trie(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64))
+
+    counts.where("spelling").groupBy("id").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
+    grams = spark.read.parquet(f"{folder}/grams")
+    short = grams.where("n > 0").groupBy(F.col("id").bitwiseAND((1 << 8 * TOP) - 1).alias("id")).agg(F.sum("n").alias("n")).toPandas()
+    top = build_trie(short["id"].to_numpy(np.int64), short["n"].to_numpy(np.float64), [], TOP - 1)
+
+    def weigh(table: pa.Table) -> pa.Table:
+        ids, n = table["id"].to_numpy(), table["n"].to_numpy()
+        trie = build_trie(ids[n > 0], n[n > 0].astype(np.float64), top, ORDER)
+        # single precision is enough for a byte and packs better
+        return pa.table({"id": table["id"], "value": pa.array(spell(trie, ids).astype(np.float32).astype(np.float64))})
+
+    part = F.pmod(F.xxhash64(F.shiftright("id", 8).bitwiseAND((1 << 8 * TOP) - 1)), F.lit(grams.count() // PART_GRAMS + 1))
+    spelled = grams.withColumn("part", part).groupBy("part").applyInArrow(weigh, "id long, value double")
+    values = held.select("block", "spelling", "id", "value").union(
+        counts.where("spelling").select("block", "spelling", "id").join(spelled, "id").select("block", "spelling", "id", "value"))
 
     def judge(texts: pa.Table, counts: pa.Table) -> pa.Table:
         out = []
-        known, n = counts["word"].to_numpy().view(np.uint64), counts["count"].to_numpy()
-        order = np.argsort(known)
-        known, n = known[order], n[order]
+        spelling, ids, values = (counts[c].to_numpy() for c in ("spelling", "id", "value"))
+        order = np.lexsort((ids, spelling))  # words first
+        first, ids, values = int((~spelling).sum()), ids[order], values[order]
+        known, n, grams, costs = ids[:first], values[:first], ids[first:], values[first:]
         offsets, data = buffers(texts["text"])
         smooth = np.log10(max(total + 0.5 * (kinds + 1), 0.5))
         for a, b in blocks(offsets):
             words = split_words(offsets[a:b + 1], data)
             hashes = hash_words(words)
-            of = n[np.searchsorted(known, hashes)] if len(hashes) else np.zeros(0, np.int64)
+            of = n[np.searchsorted(known, hashes.view(np.int64))] if len(hashes) else np.zeros(0, np.int64)
             text = np.repeat(np.arange(b - a), np.diff(words.bounds))
-            grams, tokens = _grams(words)
+            own, tokens = _grams(words)
             out.append((np.diff(words.bounds) + 1, np.bincount(text, of > 0, b - a) + (ends > 0),
                         np.bincount(text, np.log10(of + 0.5) - smooth, b - a) + np.log10(ends + 0.5) - smooth,
-                        score_words(words, hashes, np.add.reduceat(spell(trie, grams), tokens))))
+                        score_words(words, hashes, np.add.reduceat(costs[np.searchsorted(grams, own)], tokens))))
         tokens, hits, base, model = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0)] * 4
         return pa.table({"key": texts["key"], "held_out": texts["held_out"], "n_tokens": pa.array(tokens.astype(np.int64)),
                          "n_known": pa.array(hits.astype(np.int64)), "train_tokens": pa.array(np.full(len(tokens), total)),
                          "base_score": pa.array(base), "score": pa.array(model)})
 
     kind = docs.schema[key].dataType.simpleString()
-    return rows.groupBy("block").cogroup(held.select("block", "word", "count").groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
         judge, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("key", key)

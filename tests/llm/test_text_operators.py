@@ -177,6 +177,12 @@ def test_language_model_knows_the_order_of_words(text_spark):
     assert rows[40] > rows[41] + 2
 
 
+def test_language_model_keeps_rare_spellings_of_a_large_corpus(text_spark):
+    texts = [prose(i, 1000) for i in range(400)] + ["7302948615", "7302948615", "5170386294"]
+    rows = {r.doc_id: r.score for r in ppm.score(frame(text_spark, texts), "doc_id > 400").collect()}
+    assert rows[401] > rows[402] + 8
+
+
 def test_search_equals_a_full_scan(text_spark):
     texts = [prose(i, 5 + i % 60) for i in range(400)] + odd_texts()
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
