@@ -24,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.llm.shinglejoin import shuffles_removed
 from riskspark.llm.textbytes import Words, blocks, buffers, hash_words, split_words
 from riskspark.session import job_dir
 
 #: Bytes of text in a block, on average.
 TEXT_BLOCK = 16 << 20
+#: Bytes of text whose grams are in memory at once.
+PIECE_BYTES = 1 << 19
 _BLANK, _END = 32, 255  # after a word, and after a text; UTF-8 has no byte 255
 #: Bytes before a byte that predict it, and those that name a part of the trie.
 ORDER, TOP = 5, 3
@@ -161,7 +164,7 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
         found, n = ([], []), ([], [])
         offsets, data = buffers(table["text"])
         learned = ~table["held_out"].to_numpy()
-        for a, b in blocks(offsets):
+        for a, b in blocks(offsets, PIECE_BYTES):
             words = split_words(offsets[a:b + 1], data)
             grams, tokens = _grams(words)
             size = np.diff(words.bounds)
@@ -182,14 +185,16 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
 
     # words (by hash) and grams of each block, with their counts in the texts to learn from
     folder = job_dir(spark, "text-counts", uuid.uuid4().hex)
-    rows.groupBy("block").applyInArrow(count, "block int, spelling boolean, id long, n long").write.parquet(f"{folder}/blocks")
+    with shuffles_removed(spark):
+        rows.groupBy("block").applyInArrow(count, "block int, spelling boolean, id long, n long").write.parquet(f"{folder}/blocks")
     counts = spark.read.parquet(f"{folder}/blocks")
     words = counts.where("NOT spelling")
     held = words.withColumn("value", F.sum("n").over(Window.partitionBy("id")).cast("double"))
     total, kinds = words.groupBy("id").agg(F.sum("n").alias("n")).where("n > 0").agg(F.sum("n"), F.count("*")).first()
     total, kinds = int(total or 0) + ends, int(kinds or 0) + (ends > 0)
 
-    counts.where("spelling").groupBy("id").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
+    with shuffles_removed(spark):
+        counts.where("spelling").groupBy("id").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
     grams = spark.read.parquet(f"{folder}/grams")
     short = grams.where("n > 0").groupBy(F.col("id").bitwiseAND((1 << 8 * TOP) - 1).alias("id")).agg(F.sum("n").alias("n")).toPandas()
     top = build_trie(short["id"].to_numpy(np.int64), short["n"].to_numpy(np.float64), [], TOP - 1)
@@ -213,7 +218,7 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
         known, n, grams, costs = ids[:first], values[:first], ids[first:], values[first:]
         offsets, data = buffers(texts["text"])
         smooth = np.log10(max(total + 0.5 * (kinds + 1), 0.5))
-        for a, b in blocks(offsets):
+        for a, b in blocks(offsets, PIECE_BYTES):
             words = split_words(offsets[a:b + 1], data)
             hashes = hash_words(words)
             of = n[np.searchsorted(known, hashes.view(np.int64))] if len(hashes) else np.zeros(0, np.int64)

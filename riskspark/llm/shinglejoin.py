@@ -222,7 +222,7 @@ def _undecided(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let the queries made inside remove their shuffle files when they end: each result is read from its checkpoint."""
     before = spark.conf.get(CLEAN_UP, "false")
     spark.conf.set(CLEAN_UP, "true")
@@ -243,7 +243,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     name no component. Repeated rows link with each other; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    with _shuffles_removed(docs.sparkSession):
+    with shuffles_removed(docs.sparkSession):
         return _components(docs, key, text, words, percent)
 
 
