@@ -6,7 +6,7 @@ non-overlapping matches as a run over each whole text. Kinds:
 
 * ``email``, ``ip`` (parts at most 255), ``card`` (16 to 19 digits, Luhn), ``phone``
   (international, 8 to 15 digits);
-* ``iban`` (15 to 34 characters, mod-97).
+* ``iban`` (15 to 34 characters, mod-97); what follows the number does not hide it.
 
 Every confirmed span has a score from 0 to 1: a base value by kind, raised when a word
 such as "card" or "call" stands nearby. Scores never remove a span unless the caller asks
@@ -47,6 +47,13 @@ _CONTEXT = {
 }
 
 
+_IBAN_LENGTHS = {c[:2].encode(): int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 "
+    "FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 "
+    "MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 "
+    "SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
+
+
 class Span(NamedTuple):
     kind: str
     start: int
@@ -65,14 +72,26 @@ def mod97(iban: bytes) -> bool:
     return int("".join(str(int(chr(c), 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def _iban_end(text: bytes, start: int, end: int) -> int:
+    """Where the account number from ``start`` on ends, at a word's end up to ``end``; 0 without a valid one.
+
+    The length of its country goes first, then the longest.
+    """
+    sizes, usual = {}, _IBAN_LENGTHS.get(text[start:start + 2])
+    while end > start:
+        sizes[end] = end - start - text.count(b" ", start, end)
+        end = text.rfind(b" ", start, end)
+    for stop in sorted(sizes, key=lambda e: (sizes[e] != usual, -e)):
+        if 15 <= sizes[stop] <= 34 and mod97(text[start:stop].replace(b" ", b"")):
+            return stop
+    return 0
+
+
 def _valid(kind: str, found: bytes) -> bool:
-    if kind == "email":
+    if kind in ("email", "iban"):  # account numbers are checked where their end is sought
         return True
     if kind == "ip":
         return all(len(p.lstrip(b"0")) <= 3 and int(p[-3:]) <= 255 for p in found.split(b"."))
-    if kind == "iban":
-        plain = found.replace(b" ", b"")
-        return 15 <= len(plain) <= 34 and mod97(plain)
     digits = bytes(c for c in found if 48 <= c <= 57)
     return 8 <= len(digits) <= 15 if kind == "phone" else 16 <= len(digits) <= 19 and luhn(digits)
 
@@ -128,6 +147,10 @@ def _matches(kind: str, text: bytes, hints: list[int]) -> Iterator[tuple[int, in
                 start -= 1
             end = _IN_IP.match(text, start).end()
             yield from (m.span() for m in pattern.finditer(text, start, end))
+        elif kind == "iban":  # another number may begin in what a failed or shorter one leaves
+            if (m := pattern.match(text, place)) and (stop := _iban_end(text, place, m.end())):
+                end = stop
+                yield place, end
         elif m := pattern.match(text, place):
             start = place
             while kind == "email" and start > end and text[start - 1] in _NAME:

@@ -94,6 +94,13 @@ def test_personal_data_spans_and_redaction(text_spark):
     assert clean[0] == "write to é<email> now" and clean[5] is None and clean[7] == "1234567"
 
 
+def test_account_numbers_end_before_what_follows(text_spark):
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"  # published examples, not real accounts
+    texts = [f"{german} BIC: X", "DE89370400440532013000 12 May", f"{british} {german} EUR", f"REF AB12 {german}", "DE88 3704 0044 0532 0130 00 BIC"]
+    assert [r.text for r in pii.redact(frame(text_spark, texts)).orderBy("doc_id").collect()] == [
+        "<iban> BIC: X", "<iban> 12 May", "<iban> <iban> EUR", "REF AB12 <iban>", texts[4]]
+
+
 def test_pieces_round_trip_and_best_score(text_spark):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
