@@ -7,8 +7,10 @@ document that holds a passage within ``max_edits`` (a share of the item's length
    occur on nearly one diagonal. Each edit spoils at most one piece, so no match is lost.
 2. A CGK embedding walks over window and item with the same random steps, which maps a small
    edit distance to a small Hamming distance. Samples of embedded places are compared under
-   several walks; the number of samples follows from the target recall.
-3. Windows that agree with their item in any sample are verified by their exact edit distance.
+   several walks. Walks drift apart on long items, so edited copies of each item show how many
+   samples reach the target recall.
+3. Windows that agree with their item in any sample are verified by their exact edit distance,
+   and so are all windows of items for which ``SAMPLES`` samples are too few.
 
 Benchmark items travel to the tasks in blocks of at most ``BLOCK_CHARS`` characters, one pass
 over the documents for each block.
@@ -16,7 +18,6 @@ over the documents for each block.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,9 +31,8 @@ from riskspark.llm.textbytes import blocks, buffers
 BLOCK_CHARS = 4 << 20
 PIECE = 6
 WALKS, SAMPLED, RECALL = 8, 5, 0.999
-#: Share of embedded places in which a window within the allowed edits may differ from its item.
-APART = 0.4
-SAMPLES = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - APART) ** SAMPLED) / WALKS)
+#: Most samples under each walk, and edited copies of an item that tell how many it needs.
+SAMPLES, COPIES = 48, 16
 
 # letters A-Z to lower case, white space to a blank, other ASCII punctuation and controls to 0 (dropped)
 _FORM = np.arange(256, dtype=np.uint8)
@@ -108,6 +108,7 @@ class Searcher:
         for i, t in enumerate(self.texts):
             width[i, :len(t)] = np.frombuffer(t, np.uint8)
         self.keys = [self._sampled(width, np.arange(len(self.texts)), w) for w in range(WALKS)]
+        self.samples_needed = self._samples_needed(width, random)
 
     @staticmethod
     def _slot(pieces: np.ndarray) -> np.ndarray:
@@ -125,6 +126,24 @@ class Searcher:
         places = (self.samples[walk][None] * (2 * sizes)[:, None, None]).astype(np.int64)  # later places are mostly padding
         return embedded[places, rows[:, None, None]]
 
+    def _samples_needed(self, width: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Samples under each walk that find an item with all its allowed edits; above SAMPLES where they are too few."""
+        needed = np.full(len(self.texts), SAMPLES + 1)
+        step = max(4096 // COPIES, 1)
+        for i in range(0, len(self.texts), step):
+            items = np.repeat(np.arange(i, min(i + step, len(self.texts))), COPIES)
+            copies = width[items]
+            for row, item in enumerate(items.tolist()):
+                at = random.choice(self.sizes[item], self.allowed[item], replace=False)
+                copies[row, at] = copies[row, random.permutation(at)] ^ 1
+            missed = np.zeros(len(items))  # log of the chance that one sample under each walk misses
+            for walk in range(WALKS):
+                same = (self._sampled(copies, items, walk) == self.keys[walk][items]).mean((1, 2))
+                missed += np.log1p(-np.minimum(same ** SAMPLED, 1 - 1e-9))
+            chance = np.exp(missed[:, None] * np.arange(1, SAMPLES + 1)).reshape(-1, COPIES, SAMPLES).mean(1)
+            needed[i:i + step] = (chance > 1 - RECALL).sum(1) + 1
+        return needed
+
     def _windows(self, edges: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, start) of windows with enough pieces of an item near one diagonal."""
         none = np.zeros(0, np.int64)
@@ -163,16 +182,18 @@ class Searcher:
             text, item, start = self._windows(edges, data)
             if len(text):
                 ahead = np.arange(self.longest)
-                agree = np.zeros(len(text), bool)
-                for i in range(0, len(text), 4096):
-                    part = slice(i, i + 4096)
+                agree = self.samples_needed[item] > SAMPLES
+                unsure = np.flatnonzero(~agree)
+                for i in range(0, len(unsure), 4096):
+                    part = unsure[i:i + 4096]
+                    used = np.arange(SAMPLES) < self.samples_needed[item[part]][:, None]
                     first = np.maximum(start[part], edges[text[part]])
                     places = first[:, None] + ahead
                     inside = (places < edges[text[part] + 1][:, None]) & (ahead < self.sizes[item[part]][:, None])
                     windows = np.where(inside, data[np.minimum(places, len(data) - 1)], 0).astype(np.uint8)
                     for walk in range(WALKS):
                         same = self._sampled(windows, item[part], walk) == self.keys[walk][item[part]]
-                        agree[part] |= same.all(2).any(1)
+                        agree[part] |= (same.all(2) & used).any(1)
                 best: dict[tuple[int, int], int] = {}
                 until: dict[tuple[int, int], int] = {}
                 for t, i, s in zip(text[agree].tolist(), item[agree].tolist(), start[agree].tolist()):

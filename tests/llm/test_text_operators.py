@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from riskspark.llm import bm25, decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
@@ -134,6 +135,17 @@ def test_benchmark_passages_with_edits_are_found(text_spark):
     assert decontaminate.fewest_edits(b"kitten", b"a sitting cat") == 2
 
 
+@pytest.mark.parametrize("size", [100, 400, 1000, 3000])
+def test_benchmark_items_of_any_length_are_found_at_the_edit_limit(size):
+    items = [prose(700 + i, size // 5)[:size - 1] + "e" for i in range(30)]
+    edited = [list(t) for t in items]
+    for i, text in enumerate(edited):
+        for at in random.Random(i).sample(range(size), size // 10):
+            text[at] = "q"
+    found = decontaminate.Searcher(list(enumerate(items)), 0.1).search(pa.array([f"some {''.join(t)} more" for t in edited]))
+    assert [[m.item for m in own] for own in found] == [[i] for i in range(30)]
+
+
 def test_archives_read_back_and_look_up(text_spark, tmp_path):
     same = "é" * 60
     pages = [(3, "http://A.example.com/x?q=1", same), (1, "http://b.example.org/", same), (2, None, None), (4, "no scheme", "short"),
