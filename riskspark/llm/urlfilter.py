@@ -52,9 +52,14 @@ def best_split(label: str, known: dict[tuple[int, int], int], total: int) -> lis
 
 
 def segment(labels: DataFrame, words: DataFrame) -> DataFrame:
-    """(label, word) for the words of each distinct ``label``; other characters than a-z keep it whole."""
+    """(label, word) for the words of each distinct ``label``.
+
+    Hyphens and digits part its runs of letters; a label without two letters in a row stays whole.
+    """
     total = words.agg(F.sum("n")).first()[0] or 1
-    plain = labels.where("label RLIKE '^[a-z]{2,}$'")
+    runs = labels.select("label", F.explode(F.expr(
+        "CASE WHEN label RLIKE '[a-z]{2}' THEN regexp_extract_all(label, '[a-z]+|[^a-z_-]+', 0) ELSE array(label) END")).alias("run"))
+    plain = runs.where("run RLIKE '^[a-z]{2,}$'").select(F.col("run").alias("label")).distinct()
     parts = plain.select("label", F.expr(
         f"explode(flatten(transform(sequence(1, length(label)), i -> transform(sequence(1, least({LONGEST_WORD}, length(label) - i + 1)),"
         " n -> struct(i - 1 AS at, n AS size, substr(label, i, n) AS word)))))").alias("part"))
@@ -64,10 +69,10 @@ def segment(labels: DataFrame, words: DataFrame) -> DataFrame:
         for frame in frames:
             found = [(label, w) for label, known in zip(frame["label"], frame["known"])
                      for w in best_split(label, {(k["at"], k["size"]): k["n"] for k in known}, total)]
-            yield pd.DataFrame(found, columns=["label", "word"])
+            yield pd.DataFrame(found, columns=["run", "word"])
 
-    split = known.mapInPandas(run, "label string, word string")
-    return split.union(labels.join(known, "label", "left_anti").select("label", F.col("label").alias("word")))
+    split = known.mapInPandas(run, "run string, word string")
+    return runs.join(split, "run", "left").select("label", F.coalesce("word", "run").alias("word"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], words: DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:

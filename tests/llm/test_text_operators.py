@@ -172,6 +172,17 @@ def test_url_rules_and_segmented_hosts(text_spark):
     assert sorted(map(tuple, urlfilter.segment(labels, words).collect())) == [("cheapflights", "cheap"), ("cheapflights", "flights"), ("x-1", "x-1")]
 
 
+def test_host_words_between_hyphens_and_digits_count(text_spark):
+    words = text_spark.createDataFrame([("cheap", 50), ("bets", 40), ("news", 60)], "word string, n long")
+    labels = text_spark.createDataFrame([("cheap-bets24",), ("newsbets-x",)], "label string")
+    assert sorted(map(tuple, urlfilter.segment(labels, words).collect())) == [
+        ("cheap-bets24", "24"), ("cheap-bets24", "bets"), ("cheap-bets24", "cheap"), ("newsbets-x", "bets"), ("newsbets-x", "news"), ("newsbets-x", "x")]
+    rules = [urlfilter.Rule("block", "net", "/"), urlfilter.Rule("allow", "org", "/")]
+    urls = ["http://cheap-pills.net/", "http://free-bets.net/", "http://news.org/", "http://daily-news.org/", "http://cheap-bets.info/"]
+    pages = text_spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id: r.verdict for r in urlfilter.judge(pages, rules, words).collect()}[4] == "block"
+
+
 def test_toxicity_separates_held_out_rows(text_spark):
     texts = [prose(i, 30) + (" vilespeak" if i % 4 == 0 else "") for i in range(800)]
     labels = text_spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(5000, None)], "doc_id long, toxic int")
