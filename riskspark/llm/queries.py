@@ -6,13 +6,15 @@ flat table from its result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.llm import bm25, decontaminate, pieces, pii, ppm, sharding, shinglejoin, toxicity, urlfilter, warc
+from riskspark.llm import (bm25, centroids, decontaminate, manifest, pieces, pii, ppm, sharding, shinglejoin, tokenfiles, toxicity,
+                           urlfilter, warc)
 from riskspark.session import job_dir
 
 
@@ -115,3 +117,38 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 matches among all documents for every fiftieth document."""
     docs = _table(spark, data_dir, "documents")
     return bm25.top_k(docs, docs.where("doc_id % 50 = 0"), k=10)
+
+
+END_OF_DOCUMENT = 1
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as files of token ids and read back: each one's place, length and checksum."""
+    folder = job_dir(spark, "token_files", uuid.uuid4().hex)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = tokenfiles.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
+    return tokenfiles.read_token_files(files).select(
+        "doc_id", "start", F.expr("CAST(octet_length(ids) / 4 AS BIGINT) AS n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with the spread of its cluster and a digest of its centroid."""
+    found = centroids.cluster(_table(spark, data_dir, "embeddings"))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids)]
+    spread = {r.cluster: r.total for r in found.assigned.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    total = sum(spread.values())
+    about = spark.createDataFrame([(i, spread.get(i, 0), total, digest) for i, digest in digests],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which some character counts are off by one."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    digest = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    root, proofs = manifest.prove(_table(spark, data_dir, "documents"), "doc_id", "lang", digest(F.col("n_chars")),
+                                  F.when(changed, digest(F.col("n_chars") + 1)))
+    return proofs.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", F.lit(root).alias("root"), F.sha2("siblings", 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.lit(root)).alias("verified"))
