@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import functools
 import io
+import itertools
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,6 +32,8 @@ WRITTEN = "part int, file string, documents long, ids long"
 DOCUMENT = "doc_id long, start long, ids binary"
 BATCH_CHARS = 1 << 20
 CHUNK_IDS = packedids.BLOCK << 10
+MOST_WORDS = 500_000  # remembered by a worker, which then starts anew
+SLICE = re.compile(rf"(?s).{{1,{BATCH_CHARS}}}[^ \t\n\r\v\f]*")  # of a long text, up to a blank
 
 
 @functools.lru_cache(maxsize=2)
@@ -40,16 +44,46 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def _token_ids(texts: list[str], definition: str) -> Iterator[list[int]]:
+class _Words(dict):
+    """Ids of each word, encoded when it is first looked up."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: bytes) -> list[int]:
+        self[word] = ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return ids
+
+
+@functools.lru_cache(maxsize=2)
+def _known_words(definition: str) -> _Words:
+    return _Words(_tokenizer(definition))
+
+
+def _whole(texts: list[str], definition: str) -> Iterator[np.ndarray]:
     """Ids of each text; texts are encoded together until they hold ``BATCH_CHARS`` characters."""
     tokenizer, waiting, chars = _tokenizer(definition), [], 0
-    for text in texts:
-        waiting.append(text)
-        chars += len(text)
-        if chars >= BATCH_CHARS:
-            yield from (e.ids for e in tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
+    for text in [*texts, None]:
+        if text is None or chars >= BATCH_CHARS:
+            yield from (np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
             waiting, chars = [], 0
-    yield from (e.ids for e in tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
+        if text is not None:
+            waiting.append(text)
+            chars += len(text)
+
+
+def _by_word(texts: list[str], definition: str) -> Iterator[np.ndarray]:
+    """The same for a tokenizer that drops blanks: each distinct word is encoded once and then looked up."""
+    known = _known_words(definition)
+    for text in texts:
+        parts = []
+        for piece in SLICE.finditer(text):
+            ids = map(known.__getitem__, piece.group().encode().split())
+            parts.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
+            if len(known) > MOST_WORDS:
+                known.clear()
+        yield np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
 
 class _FileWriter:
@@ -89,9 +123,11 @@ class _FileWriter:
         return self.file, len(self.keys), sum(self.sizes)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text",
+                      drops_blanks: bool = False) -> DataFrame:
     """Tokenise all texts with the ``tokenizers`` definition in the file ``tokenizer``, put ``end_id`` behind
-    each, and write them below ``folder``.
+    each, and write them below ``folder``. ``drops_blanks`` says that the tokenizer splits texts at white space and
+    gives no ids for it; then each word is encoded once instead of each text, with the same result.
 
     Returns the directory: ``file, documents, ids, start`` with the number of ids in all files before it. A null
     text counts as empty. Null keys come first; rows with equal keys stand side by side. An empty table gives
@@ -109,9 +145,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         writer = None
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for key, ids in zip(keys, _token_ids(batch.column(1).to_pylist(), definition.value)):
+            encode = _by_word if drops_blanks else _whole
+            for key, ids in zip(keys, encode(batch.column(1).to_pylist(), definition.value)):
                 writer = writer or _FileWriter(folder)
-                writer.add(key, np.array([*ids, end_id], np.uint32))
+                writer.add(key, np.append(ids, np.uint32(end_id)))
         if writer:
             yield pa.RecordBatch.from_pylist([dict(zip(("part", "file", "documents", "ids"), (TaskContext.get().partitionId(), *writer.close())))],
                                              pa.schema([("part", pa.int32()), ("file", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())]))

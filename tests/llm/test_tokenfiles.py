@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -28,13 +29,15 @@ def test_a_block_is_read_alone_and_small_numbers_take_little_room():
     assert np.array_equal(part, numbers[2 * P.BLOCK:3 * P.BLOCK])
 
 
-def test_documents_come_back_in_key_order(spark, tmp_path):
+@pytest.mark.parametrize("by_word", [False, True])
+def test_documents_come_back_in_key_order(spark, tmp_path, by_word):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = [(3, "Plain words."), (1, None), (-7, ""), (None, "no key"), (12, "lång text " * 30_000), (3, "Plain words."), (2, " \n\t ")]
+    rows = [(3, "Plain words."), (1, None), (-7, ""), (None, "no key"), (12, "lång text " * 30_000), (3, "Plain words."), (2, " \n\t "),
+            (20, "It's\x1cA\u00a0b \u0301c <|endoftext|>'LL<|ENDOFTEXT|>9 ΑΣ Σ"), (21, "x" * 3000 + "\r\n1234.5")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, ids string")
-    files = TF.write_token_files(docs, str(tmp_path / "files"), path, end_id=1)
+    files = TF.write_token_files(docs, str(tmp_path / "files"), path, end_id=1, drops_blanks=by_word)
     got = sorted(TF.read_token_files(files).collect(), key=lambda r: r.start)
     tokenizer = Tokenizer.from_file(path)
     place = 0
