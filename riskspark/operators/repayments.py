@@ -85,6 +85,17 @@ def latest_records(raw: DataFrame) -> DataFrame:
     return latest_per_installment(df, CURATED + ["load_batch"])
 
 
+def current_installments(raw: DataFrame, first: int, last: int) -> DataFrame:
+    """``loan_id, installment_no, days_past_due, status`` of the latest record of installments ``first`` to ``last``.
+
+    Rows carry just what the choice needs and are dealt out by loan, so that aggregates per loan need no further shuffle.
+    """
+    rows = raw.where(F.col("installment_no").between(first, last)).select(
+        *KEY, F.struct("recorded_at", "days_past_due", normalised_status().alias("status")).alias("record"))
+    return rows.repartition("loan_id").groupBy(*KEY).agg(F.max("record").alias("record")).select(
+        *KEY, "record.days_past_due", "record.status")
+
+
 def outcome_labels(loan_ids: DataFrame, repayments: DataFrame, first: int = 1, last: int = 12,
                    bad: int = 14, good: int = 0) -> DataFrame:
     """Worst delinquency over installments ``first..last`` and the outcome label per loan.
