@@ -62,8 +62,8 @@ def probability_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return lb.select("loan_id", p.alias("p")).select("loan_id", "p", SCALE.score_from_probability(F.col("p")).alias("score"))
 
 
-def card_vs_probability_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per loan, the points-card total against the unrounded score; within one point per term."""
+def _new_card(spark: SparkSession, data_dir: str):
+    """``(total points, unrounded score, number of terms)`` as columns, for the card built from the coefficients."""
     specs = agreed_specs(spark, data_dir)
     woe = W.woe_table(dev_sample(spark, data_dir), "label", specs)
     lookup = W.woe_lookup(woe)
@@ -78,13 +78,22 @@ def card_vs_probability_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             points.setdefault(r["variable"], {})[r["bin"]] = float(r["score"])
     by_name = {s.variable: s for s in specs}
-    lb = loan_book(spark, data_dir)
-    p = logistic(C.linear_predictor(specs, lookup, const, coefs))
-    card_score = F.lit(intercept).cast("bigint")
+    total = F.lit(intercept).cast("bigint")
     for var in points:
-        card_score = card_score + by_name[var].lookup_expr(points[var], 0.0).cast("bigint")
-    terms = 1 + len(points)
-    out = lb.select("loan_id", SCALE.score_from_probability(p).alias("exact_score"), card_score.alias("card_score"))
+        total = total + by_name[var].lookup_expr(points[var], 0.0).cast("bigint")
+    p = logistic(C.linear_predictor(specs, lookup, const, coefs))
+    return total, SCALE.score_from_probability(p), 1 + len(points)
+
+
+def card_totals(spark: SparkSession, data_dir: str) -> F.Column:
+    """Total points of a loan-book row on the card built from the coefficients."""
+    return _new_card(spark, data_dir)[0]
+
+
+def card_vs_probability_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan, the points-card total against the unrounded score; within one point per term."""
+    total, exact, terms = _new_card(spark, data_dir)
+    out = loan_book(spark, data_dir).select("loan_id", exact.alias("exact_score"), total.alias("card_score"))
     gap = F.col("exact_score") - F.col("card_score")
     return out.select("loan_id", "exact_score", "card_score", gap.alias("gap"), (F.abs(gap) < terms).alias("within"))
 
