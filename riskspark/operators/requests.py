@@ -21,10 +21,11 @@ def field_value(name: str, fields: str = "fields") -> Column:
 
 
 def parse_requests(requests: DataFrame, numeric: list[str] = NUMERIC_FIELDS,
-                   text: list[str] = TEXT_FIELDS) -> DataFrame:
+                   text: list[str] = TEXT_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per request: numeric fields as doubles, codes cleaned, plus
-    ``valid`` and ``bad_fields`` (the numeric fields that are not numbers)."""
-    raw = requests.select("request_id", "received_at", "loan_id",
+    ``valid`` and ``bad_fields`` (the numeric fields that are not numbers). Columns named
+    in ``keep`` come back unchanged."""
+    raw = requests.select("request_id", "received_at", "loan_id", *keep,
                           *[F.trim(field_value(n)).alias(f"_{n}") for n in numeric],
                           *[field_value(n).alias(f"_{n}") for n in text])
     nums, bad = [], []
@@ -36,6 +37,6 @@ def parse_requests(requests: DataFrame, numeric: list[str] = NUMERIC_FIELDS,
         bad.append(F.when(~ok, F.lit(n)))
     bad_arr = F.filter(F.array(*bad), lambda x: x.isNotNull())
     return raw.select(
-        "request_id", "received_at", "loan_id", *nums,
+        "request_id", "received_at", "loan_id", *keep, *nums,
         *[clean_code(F.col(f"_{n}")).alias(n) for n in text],
         (F.size(bad_arr) == 0).alias("valid"), bad_arr.alias("bad_fields"))

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from riskspark.functions.columns import clean_double, label_from_dpd, utc_month
 from riskspark.operators import profiling as P
 from riskspark.plans.sample import SENTINELS, loan_book, loans
-from riskspark.sources.tables import SchemaMismatch, read_table
+from riskspark.sources.csvtext import read_csv_table
+from riskspark.sources.tables import LOAN_BOOK, SchemaMismatch, read_table
 from riskspark.operators.joins import small_side
 
 
@@ -72,6 +73,19 @@ def load_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sample_from(raw, "reported_dpd", SAMPLE_NUMERIC, SAMPLE_TEXT)
 
 
+CSV_COLUMNS = ["loan_id", "applied_at", "reported_dpd", *SAMPLE_NUMERIC, *SAMPLE_TEXT, "employer"]
+
+
+def load_csv_sample(spark: SparkSession, path: str) -> DataFrame:
+    """The modelling sample from the CSV files at ``path``: label, application time and the declared features.
+
+    Numbers become doubles (NaN as NULL), text and times come back unchanged.
+    """
+    raw = read_csv_table(spark, path, T.StructType([LOAN_BOOK[c] for c in CSV_COLUMNS]))
+    numbers = [clean_double(c, LOAN_BOOK[c].dataType).alias(c) for c in SAMPLE_NUMERIC]
+    return raw.select("loan_id", label_from_dpd("reported_dpd").alias("label"), "applied_at", *numbers, *SAMPLE_TEXT, "employer")
+
+
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans(spark, data_dir).filter(F.col("label").isin(0, 1))
 
