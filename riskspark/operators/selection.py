@@ -1,46 +1,93 @@
 """Correlation and collinearity screens.
 
-Pairwise statistics come from one aggregate over the sample (a moment matrix of
-features x features numbers); the greedy walks and matrix algebra then run on that
-small matrix on the driver, never on loan rows.
+All statistics come from one pass over the sample: tasks multiply whole blocks of rows as
+matrices, with missing values masked, and add up features x features sums. The greedy walks
+and matrix algebra then run on those small matrices on the driver, never on loan rows.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.columns import col_of, nan_to_null
+from riskspark.functions.columns import col_of
 
+LANES = 64  # partial sums are added up in this many groups first, so no task holds those of all others
+SUMS = "feature int, lane int, sums binary"
+
+
+class Moments(NamedTuple):
+    """Sums over the rows where features i and j are both present, of values less ``shift``."""
+
+    n: np.ndarray       # rows
+    x: np.ndarray       # of i
+    xx: np.ndarray      # of i squared
+    xy: np.ndarray      # of i times j
+
+    def cross(self) -> tuple[np.ndarray, np.ndarray]:
+        """Centred sums of i times j, and of i squared, over their common rows."""
+        n = np.maximum(self.n, 1)
+        return self.xy - self.x * self.x.T / n, self.xx - self.x**2 / n
 
-def pairwise_corr(df: DataFrame, features: list[str]) -> dict[tuple[str, str], float | None]:
-    """Pearson correlation of every pair over rows where both are present.
 
-    ``regr_sxy / sqrt(regr_sxx * regr_syy)`` uses pairwise-complete rows and is
-    NULL (not an error) for a constant column.
+def _sums_table(rows: dict[int, np.ndarray], lane: int) -> pa.Table:
+    return pa.table({"feature": pa.array(list(rows), pa.int32()), "lane": pa.array([lane] * len(rows), pa.int32()),
+                     "sums": pa.array([v.tobytes() for v in rows.values()], pa.binary())})
+
+
+def moments(df: DataFrame, features: list[str], shift: list[float] | None = None) -> Moments:
+    """Pairwise moments of ``features`` from one scan; NULL and NaN count as missing.
+
+    A ``shift`` near the values keeps centred sums exact where values are large and vary little.
     """
-    cols = {f: nan_to_null(col_of(f).cast("double")) for f in features}
-    aggs, pairs = [], []
-    for i, a in enumerate(features):
-        for b in features[i + 1:]:
-            x, y = cols[a], cols[b]
-            k = len(pairs)
-            aggs += [F.regr_sxy(y, x).alias(f"sxy{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
-                     F.regr_syy(y, x).alias(f"syy{k}")]
-            pairs.append((a, b))
-    if not pairs:
+    k, origin = len(features), np.array(shift or [0.0] * len(features))
+
+    def multiply(batches):
+        from pyspark import TaskContext
+
+        total = np.zeros((4, k, k))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns]) - origin
+            there = ~np.isnan(x)
+            x, mask = np.where(there, x, 0.0), there.astype(np.float64)
+            total += np.stack([mask.T @ mask, x.T @ mask, (x * x).T @ mask, x.T @ x])
+        yield from _sums_table(dict(enumerate(total.transpose(1, 0, 2))), TaskContext.get().partitionId() % LANES).to_batches()
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(v, np.float64) for v in table["sums"].to_pylist()], axis=0)
+        return _sums_table({table["feature"][0].as_py(): total}, 0)
+
+    values = df.select(*(col_of(f).cast("double").alias(f"f{i}") for i, f in enumerate(features)))
+    partial = values.mapInArrow(multiply, SUMS).groupBy("feature", "lane").applyInArrow(add, SUMS)
+    total = np.zeros((k, 4, k))
+    for r in partial.groupBy("feature").applyInArrow(add, SUMS).collect():
+        total[r["feature"]] = np.frombuffer(r["sums"], np.float64).reshape(4, k)
+    return Moments(*total.transpose(1, 0, 2))
+
+
+def _typical(df: DataFrame, features: list[str]) -> list[float]:
+    """A value of each feature from the first few rows, or 0."""
+    rows = df.select(*(F.nanvl(col_of(f).cast("double"), F.lit(None).cast("double")) for f in features)).limit(100).collect()
+    return [next((r[i] for r in rows if r[i] is not None and math.isfinite(r[i])), 0.0) for i in range(len(features))]
+
+
+def pairwise_corr(df: DataFrame, features: list[str]) -> dict[tuple[str, str], float | None]:
+    """Pearson correlation of every pair over rows where both are present; None if one of them is constant there."""
+    if len(features) < 2:
         return {}
-    row = df.agg(*aggs).collect()[0]
+    m = moments(df, features, _typical(df, features))
+    xy, xx = m.cross()
+    varies = xx > 1e-13 * m.xx  # what is left of a constant after rounding
     out = {}
-    for k, (a, b) in enumerate(pairs):
-        sxy, sxx, syy = row[f"sxy{k}"], row[f"sxx{k}"], row[f"syy{k}"]
-        r = None
-        if sxy is not None and sxx and syy and sxx > 0 and syy > 0:
-            r = float(sxy) / math.sqrt(float(sxx) * float(syy))
-        out[(a, b)] = out[(b, a)] = r
+    for i, a in enumerate(features):
+        for j, b in enumerate(features):
+            if i != j:
+                out[(a, b)] = float(xy[i, j] / math.sqrt(xx[i, j] * xx[j, i])) if varies[i, j] and varies[j, i] else None
     return out
 
 
@@ -67,34 +114,14 @@ def corr_prune(order: list[tuple[str, float]], corr: dict[tuple[str, str], float
 
 
 def gram_matrix(df: DataFrame, features: list[str]) -> np.ndarray:
-    """``X'X`` of the feature columns from one aggregate."""
-    k = len(features)
-    aggs = []
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(col_of(features[i]).cast("double") * col_of(features[j]).cast("double")).alias(f"g{i}_{j}"))
-    row = df.agg(*aggs).collect()[0]
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = float(row[f"g{i}_{j}"] or 0.0)
-    return g
+    """``X'X`` of the feature columns."""
+    return moments(df, features).xy
 
 
 def covariance_matrix(df: DataFrame, features: list[str]) -> tuple[np.ndarray, int]:
-    """Sample covariance matrix (numerically stable ``covar_samp``) and row count."""
-    k = len(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.covar_samp(col_of(features[i]).cast("double"), col_of(features[j]).cast("double"))
-                        .alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).collect()[0]
-    c = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            c[i, j] = c[j, i] = float(row[f"c{i}_{j}"] if row[f"c{i}_{j}"] is not None else math.nan)
-    return c, int(row["n"])
+    """Sample covariance matrix over pairwise present rows (NaN with fewer than two), and the number of rows."""
+    m = moments(df, features, _typical(df, features))
+    return np.where(m.n > 1, m.cross()[0] / np.maximum(m.n - 1, 1), math.nan), int(m.n.max(initial=0))
 
 
 def vif_from_matrix(m: np.ndarray, idx: list[int] | None = None) -> list[float]:
