@@ -30,7 +30,7 @@ UNKNOWN_PENALTY = 10.0
 #: Words with more characters are rare and advance alone.
 LONG_WORD = 200
 #: Bytes of text whose distinct words are segmented together.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -234,13 +234,38 @@ def _encode_block(offsets: np.ndarray, data: np.ndarray, probe: _Probe) -> tuple
     return ids, by_text
 
 
+class _Spelling(NamedTuple):
+    """UTF-8 bytes of all pieces in one array, with a blank for the marker."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+def _spelling(vocabulary: Vocabulary) -> _Spelling:
+    texts = [bytes([p]) if isinstance(p, int) else p.replace(chr(_MARK), " ").encode() for p in vocabulary.pieces]
+    sizes = np.array([len(t) for t in texts])
+    return _Spelling(np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, sizes)
+
+
+def decode_texts(lists: pa.Array, spelling: _Spelling) -> list[str]:
+    """The text of each list of piece ids, without the blank that the first marker stands for; null lists are empty."""
+    lists = lists.fill_null(pa.scalar([], lists.type)) if lists.null_count else lists
+    counts, ids = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    out, cuts = [], np.concatenate([[0], np.cumsum(counts)])
+    for a, b in blocks(cuts, BLOCK // 4):
+        part = ids[cuts[a]:cuts[b]]
+        sizes = spelling.sizes[part]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = spelling.data[np.repeat(spelling.starts[part] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        places = ends[cuts[a:b + 1] - cuts[a]].tolist()
+        out += [data[i:j].decode("utf-8", "replace")[1:] for i, j in zip(places[:-1], places[1:])]
+    return out
+
+
 def decode_ids(ids: list[int], vocabulary: Vocabulary) -> str:
     """The text that piece ids stand for."""
-    out = bytearray()
-    for i in ids:
-        piece = vocabulary.pieces[i]
-        out += bytes([piece]) if isinstance(piece, int) else piece.encode()
-    return out.decode("utf-8", "replace").replace(chr(_MARK), " ")[1:]
+    return decode_texts(pa.array([ids], pa.list_(pa.int32())), _spelling(vocabulary))[0]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "pieces") -> DataFrame:
@@ -263,11 +288,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: st
 def decode(rows: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", name: str = "text") -> DataFrame:
     """``rows`` with the text of their piece ids; null lists give an empty text."""
     given = rows.drop(name)
-    place = given.columns.index(pieces)
+    place, spelling = given.columns.index(pieces), _spelling(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [decode_ids(ids or [], vocabulary) for ids in batch.column(place).to_pylist()]
+            texts = decode_texts(batch.column(place), spelling)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
 
     return given.mapInArrow(run, StructType([*given.schema.fields, StructField(name, StringType())]))

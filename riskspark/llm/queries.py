@@ -71,10 +71,13 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as subword piece ids."""
+    """Every document as subword piece ids, and whether they decode to the same text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = pieces.encode(docs, piece_vocabulary())
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    vocabulary = piece_vocabulary()
+    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary, name="decoded")
+    # the marker character itself comes back as a blank
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                          (F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")).alias("restored"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
