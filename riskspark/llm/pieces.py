@@ -5,7 +5,8 @@ best segmentation maximises the sum of piece scores. The distinct words of a bat
 segmented together, grouped by length: words of equal length advance one character at a
 time, the hash of every substring is looked up among the sorted hashes of the vocabulary,
 and a vectorised maximum keeps the best piece that ends at each place. Characters that no
-piece covers become byte pieces, so decoding gives back every text exactly.
+piece covers become byte pieces, so decoding gives back every text exactly. Models trained by
+byte-pair merges are segmented for the best total score too, so ids can differ from merging.
 
 The vocabulary comes from a SentencePiece model file and is never trained here. Its size
 is that of the file, and it travels with the encoding function.
