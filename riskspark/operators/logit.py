@@ -154,6 +154,9 @@ def fit_many(data: DataFrame, label: str, models: dict[str, list[str]],
             g, h = vec[:k], vec[k:k + k * k].reshape(k, k)
             ll, n = vec[k + k * k], int(round(vec[k + k * k + 1]))
             if m in prev_ll and ll < prev_ll[m] - 1e-10 and m in prev_beta:
+                if it == max_iter:
+                    done[m] = LogitFit(models[m], prev_beta[m], h, prev_ll[m], n, False, it)
+                    continue
                 # overshoot: halve the last step and evaluate again
                 beta[m] = 0.5 * (beta[m] + prev_beta[m])
                 continue

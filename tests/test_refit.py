@@ -75,3 +75,13 @@ def test_calibrated_bads_sum_to_the_bads(spark, sf001):
 def test_loans_tied_at_the_cutoff_are_approved(spark):
     counts = spark.createDataFrame([("c", 10, 3), ("c", 20, 4), ("c", 30, 3), ("d", 5, 1)], "card string, score long, loans long")
     assert dict(map(tuple, refit.approval_cutoffs(counts, "card", "score", "loans", 7).collect())) == {"c": 20, "d": 5}
+
+
+def test_a_fit_that_ends_on_a_halved_step_is_returned(spark):
+    rows = [(float(x), int(x > 0) if i else 1 - int(x > 0)) for x in (-8, -5, -1, 1, 2, 9) for i in range(6)]
+    data = spark.createDataFrame(rows, "x double, y int").coalesce(1).cache()
+    start = {"m": {"const": 2.0, "x": -1.0}}
+    fits = [L.fit_many(data, "y", {"m": ["x"]}, start, max_iter=n)["m"] for n in range(1, 7)]
+    assert all(np.isfinite(f.coef).all() and f.n == len(rows) for f in fits)
+    assert not fits[0].converged
+    data.unpersist()
