@@ -16,6 +16,7 @@ from riskspark.operators import stepwise as SW
 from riskspark.operators import woe as W
 from riskspark.operators.split import stratified_split as split_rows
 from riskspark.plans.sample import CARD_FEATURES, agreed_specs, dev_sample, labelled, loan_book
+from riskspark.plans.scoring import SCALE
 
 SEED = 123
 TEST_SHARE = 0.3
@@ -153,6 +154,21 @@ def logit_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
          for r in res], "sample_type string, cnt bigint, bad bigint, bad_rate double, auc double, ks double")
 
 
+def logit_scored_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad probability and unrounded score of every train, test and out-of-time loan, from the logit that
+    :func:`logit_evaluate` rates: fitted on train alone."""
+    df, _, _ = encoded(spark, data_dir)
+    split = split_rows(df.filter(F.col("cohort") == "dev"), "loan_id", "label", SEED, TEST_SHARE)
+    train = split.filter(F.col("sample_type") == "train").select("label", *CARD_WOE).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = L.fit(train, "label", CARD_WOE)
+    finally:
+        train.unpersist()
+    rows = split.unionByName(df.filter(F.col("cohort") == "oot").withColumn("sample_type", F.lit("oot")))
+    return rows.select("loan_id", "sample_type", "label", L.predict_column(fit).alias("p_bad")).withColumn(
+        "score", SCALE.score_from_probability(F.col("p_bad")))
+
+
 def _corr_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([(r["variable"], r["iv"], r["dropped"], r["dropped_by"], r["corr"]) for r in rows],
                                  "variable string, iv double, dropped boolean, dropped_by string, corr double")

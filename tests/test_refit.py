@@ -11,7 +11,7 @@ from riskspark.operators import evaluation as E
 from riskspark.operators import logit as L
 from riskspark.operators import patterns as PT
 from riskspark.operators import woe as W
-from riskspark.plans import refit
+from riskspark.plans import modelling, refit
 from riskspark.plans.sample import CARD_FEATURES, agreed_specs, labelled, specs_named
 
 
@@ -85,3 +85,16 @@ def test_a_fit_that_ends_on_a_halved_step_is_returned(spark):
     assert all(np.isfinite(f.coef).all() and f.n == len(rows) for f in fits)
     assert not fits[0].converged
     data.unpersist()
+
+
+def test_scored_samples_reproduce_the_evaluation(spark, sf001):
+    scored = modelling.logit_scored_sample(spark, sf001).persist()
+    again = {r["sample_type"]: r for r in E.auc_ks(scored, "score", "label", ["sample_type"]).collect()}
+    for want in modelling.logit_evaluate(spark, sf001).collect():
+        got = again.pop(want["sample_type"])
+        assert (got["cnt"], got["bad"]) == (want["cnt"], want["bad"])
+        assert got["auc"] == pytest.approx(want["auc"], abs=1e-9) and got["ks"] == pytest.approx(want["ks"], abs=1e-9)
+    assert not again
+    expected, bads = scored.where("sample_type = 'train'").agg(F.sum("p_bad"), F.sum("label")).first()
+    assert expected == pytest.approx(bads, rel=1e-9)
+    scored.unpersist()
