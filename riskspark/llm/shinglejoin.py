@@ -1,6 +1,6 @@
 """Near-duplicate documents: exact Jaccard links between word-shingle sets, by a grouped prefix join.
 
-Shingles are put in one global order: rare ones first, the most repeated ones last. Two
+Shingles are put in one global order, from rare to often repeated ones. Two
 sets that are similar enough must then share a shingle among the first few of each (their
 prefixes). The join runs in these steps:
 
@@ -37,8 +37,8 @@ from riskspark.session import ensure_checkpoint_dir
 
 #: Bits of the parity bitmap of a set, lowest hashes for the first round, bits of the filters.
 PARITY_BITS, SKETCH, FILTER_BITS = 512, 3, 1 << 25
-#: At most so many of the most repeated shingles are ranked last (4 MB sent to each task).
-MOST_COMMON = 500_000
+#: Cells of the table that ranks shingles by how often they repeat: four bits each, 8 MB sent to each task.
+RANK_CELLS = 1 << 24
 #: Sets of a shingle that the second round compares with one set of each of its components.
 HUBS = 8
 #: Spark setting that removes the shuffle files of a query when it ends.
@@ -66,7 +66,7 @@ def _parity(hashes: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(places, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
-def _common(words: int) -> Callable:
+def _repeated(words: int) -> Callable:
     """Shingles of at least two sets of a batch, with their number of sets; most copies of a text do not count."""
     def run(batches):
         for batch in batches:
@@ -77,20 +77,34 @@ def _common(words: int) -> Callable:
     return run
 
 
-def _prefix(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+def _ranks(repeated: DataFrame) -> np.ndarray:
+    """Table of ``RANK_CELLS`` four-bit ranks from ``repeated(shingle, n)``: the logarithm to base 3 of the counts in each cell.
+
+    Its size is fixed. Shingles that share a cell share its rank, which costs time at most: any order of shingles is right.
+    """
+    cell = F.expr(f"pmod(shingle, {RANK_CELLS})")  # RANK_CELLS divides 2 ** 64: signed as unsigned
+    ranks = repeated.groupBy(cell.alias("cell")).agg(F.least(F.lit(15), F.floor(F.log(3.0, F.sum("n") + 0.5))).alias("rank"))
+    packed = ranks.where("rank > 0").groupBy(F.expr("CAST(cell div 16 AS INT)").alias("word")).agg(
+        F.expr("bit_or(shiftleft(CAST(rank AS BIGINT), CAST(cell % 16 AS INT) * 4))").alias("ranks")).toPandas()
+    out = np.zeros(RANK_CELLS // 16, np.int64)
+    out[packed["word"].to_numpy(np.int64)] = packed["ranks"].to_numpy(np.int64)
+    return out
+
+
+def _prefix(hashes: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set, of which every similar enough set has one among its own first."""
     size = len(hashes) + (-percent * len(hashes)) // 100 + 1 if len(hashes) else 0
-    last = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes if len(common) else np.zeros(len(hashes), bool)
-    first = hashes[~last][:size]
-    return np.concatenate([first, hashes[last][:size - len(first)]])
+    cells = (hashes % np.uint64(RANK_CELLS)).astype(np.int64)
+    own = (ranks[cells >> 4] >> ((cells & 15) << 2)) & 15
+    return hashes[np.argsort(own, kind="stable")[:size]]
 
 
-def _describe(words: int, percent: int, common: np.ndarray) -> Callable:
+def _describe(words: int, percent: int, ranks: np.ndarray) -> Callable:
     def run(batches):
         for batch in batches:
             rows = []
             for hashes in shingle_sets(batch.column(1), words):
-                prefix = _prefix(hashes, common, percent)
+                prefix = _prefix(hashes, ranks, percent)
                 rows.append((len(hashes), _set_id(hashes), _set_id(np.append(prefix, np.uint64(len(hashes)))),
                              hashes[:SKETCH].view(np.int64), _parity(hashes)))
             n, sets, groups, sketch, parity = zip(*rows) if rows else [()] * 5
@@ -101,14 +115,14 @@ def _describe(words: int, percent: int, common: np.ndarray) -> Callable:
     return run
 
 
-def _prefixes(words: int, percent: int, common: np.ndarray, wanted: np.ndarray | None = None) -> Callable:
+def _prefixes(words: int, percent: int, ranks: np.ndarray, wanted: np.ndarray | None = None) -> Callable:
     """Prefix shingles of each group, once in a task; with ``wanted``, only those that this filter lets pass."""
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
             groups, prefixes = [], []
             for hashes in shingle_sets(batch.column(0), words):
-                prefix = _prefix(hashes, common, percent)
+                prefix = _prefix(hashes, ranks, percent)
                 group = _set_id(np.append(prefix, np.uint64(len(hashes))))
                 if len(hashes) and group not in seen:
                     seen.add(group)
@@ -250,14 +264,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 def _components(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     texts = rows.select("text", F.xxhash64("text").alias("text_id"))
-    common = texts.mapInArrow(_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    # a shingle with over 1 / MOST_COMMON of all these counts: fewer than MOST_COMMON can have that
-    common = common.crossJoin(F.broadcast(common.agg(F.sum("n").alias("all")))).where(F.col("n") * MOST_COMMON > F.col("all"))
-    common = common.select("shingle").toPandas()["shingle"]
-    common = np.sort(common.to_numpy(np.int64).view(np.uint64))
+    ranks = _ranks(texts.mapInArrow(_repeated(words), "shingle long, n long"))
     kind = docs.schema[key].dataType.simpleString()
     members = rows.withColumn("text_id", F.xxhash64("text")).mapInArrow(
-        _describe(words, percent, common), f"key {kind}, text_id long, n long, set_id long, group_id long, "
+        _describe(words, percent, ranks), f"key {kind}, text_id long, n long, set_id long, group_id long, "
         "sketch array<long>, parity array<long>").checkpoint()
     # any text of a set stands for it
     sets = members.where("n > 0").dropDuplicates(["set_id"]).drop("key").checkpoint()
@@ -272,9 +282,9 @@ def _components(docs: DataFrame, key: str, text: str, words: int, percent: int)
         "component", F.coalesce("component", "set_id"))
 
     # most prefix shingles belong to one group only; the others are listed with their groups
-    posted = texts.mapInArrow(_prefixes(words, percent, common), "group_id long, shingle long").groupBy("shingle").agg(
+    posted = texts.mapInArrow(_prefixes(words, percent, ranks), "group_id long, shingle long").groupBy("shingle").agg(
         F.min("group_id").alias("first"), F.max("group_id").alias("last")).where("first < last")
-    posted = texts.mapInArrow(_prefixes(words, percent, common, _filter(posted.select("shingle"))), "group_id long, shingle long").distinct()
+    posted = texts.mapInArrow(_prefixes(words, percent, ranks, _filter(posted.select("shingle"))), "group_id long, shingle long").distinct()
     # members of one group share their prefix, also where no other group has any of it: the group counts as a shingle
     posted = posted.union(sets.groupBy("group_id").count().where("count > 1").select("group_id", "group_id"))
     # groups expand to their members; only shingles that occur in more than one component can give a new link
