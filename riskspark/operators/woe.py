@@ -89,16 +89,23 @@ def bin_stability(dev: DataFrame, oot: DataFrame, label: str, specs: list[BinSpe
                   one_sided: str = "null") -> DataFrame:
     """Per-bin comparison of development (``train_``) and out-of-time (``oot_``) samples.
 
-    Both sides are counted in a single scan each, then full-outer joined on
-    ``(variable, bin)``: a bin present on one side only keeps its keys and has nulls
-    on the other side. Its PSI is null (``one_sided="null"``, so it adds nothing to a
-    feature's total) or uses a share of 0 for the empty side (``one_sided="zero"``).
+    Both sides are counted in a single scan each; see :func:`compare_woe_tables`.
+    """
+    return compare_woe_tables(woe_table(dev, label, specs), woe_table(oot, label, specs), one_sided)
+
+
+def compare_woe_tables(dev: DataFrame, oot: DataFrame, one_sided: str = "null") -> DataFrame:
+    """The WOE tables of two samples side by side, full-outer joined on ``(variable, bin)``.
+
+    A bin present on one side only keeps its keys and has nulls on the other side. Its
+    PSI is null (``one_sided="null"``, so it adds nothing to a feature's total) or uses a
+    share of 0 for the empty side (``one_sided="zero"``).
     """
     if one_sided not in ("null", "zero"):
         raise ValueError("one_sided must be 'null' or 'zero'")
     cols = ["variable", "bin", "count", "count_distr", "badprob", "woe", "total_iv"]
-    t = woe_table(dev, label, specs).select(*cols)
-    o = woe_table(oot, label, specs).select(*cols)
+    t = dev.select(*cols)
+    o = oot.select(*cols)
     t = t.select("variable", "bin", *[F.col(c).alias(f"train_{c}") for c in cols[2:]])
     o = o.select("variable", "bin", *[F.col(c).alias(f"oot_{c}") for c in cols[2:]])
     j = t.join(o, ["variable", "bin"], "full")

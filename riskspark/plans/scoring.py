@@ -40,6 +40,24 @@ def apply_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_scores(spark, data_dir, loan_book(spark, data_dir), ["loan_id"])
 
 
+def score_reasons(spark: SparkSession, data_dir: str, most: int = 4) -> DataFrame:
+    """The card variables that cost each application most points, against the best bin of each, for letters of refusal.
+
+    At most ``most`` reasons are named, the costliest first; ``total_lost`` covers all variables.
+    """
+    intercept, variables = C.compile_card(C.parse_card(read_table(spark, data_dir, "score_card").distinct()))
+    scored = C.apply_card(loan_book(spark, data_dir), intercept, variables, ["loan_id"])
+    lost = [F.struct((F.col("var_score_list")[i] - max(r.score for r in v.rules)).alias("points"), F.lit(i).alias("place"), F.lit(v.variable).alias("variable"))
+            for i, v in enumerate(variables, 1)]
+    none = F.array().cast("array<struct<points:bigint,place:int,variable:string>>")
+    # points are below zero where some are lost: ascending order puts the costliest first, ties in card order
+    ranked = scored.select("loan_id", "model_score", F.array_sort(F.filter(F.array(*lost) if lost else none, lambda x: x["points"] < 0)).alias("lost"))
+    named = F.slice("lost", 1, most)
+    return ranked.select("loan_id", "model_score", F.transform(named, lambda x: x["variable"]).alias("reasons"),
+                         F.transform(named, lambda x: -x["points"]).alias("lost_points"),
+                         F.aggregate("lost", F.lit(0).cast("bigint"), lambda total, x: total - x["points"]).alias("total_lost"))
+
+
 def _woe_lookup(spark: SparkSession, data_dir: str):
     specs = agreed_specs(spark, data_dir)
     return specs, W.woe_lookup(W.woe_table(dev_sample(spark, data_dir), "label", specs))
@@ -179,3 +197,22 @@ SELECT variable_no, variable, bin, kind,
        CASE WHEN kind = 'category' THEN members END AS members, score
 FROM rules
 """
+
+# Reference SQL (DuckDB) for the reasons of low scores: each variable's best bin minus the points of the loan.
+SCORE_REASONS_SQL = f"""
+WITH best AS (
+  SELECT variable, min(CAST(regexp_replace(variable_no, '[^0-9]', '', 'g') AS INTEGER)) AS vno, max(score) AS most
+  FROM score_card WHERE variable <> 'Intercept' GROUP BY variable),
+placed AS (SELECT *, row_number() OVER (ORDER BY vno, variable) AS place FROM best),
+lost AS (
+  SELECT s.loan_id, p.variable, p.place, p.most - s.var_score_list[p.place + 1] AS points
+  FROM ({CARD_POINTS_SQL}) s, placed p),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY points DESC, place) AS rank FROM lost WHERE points > 0),
+named AS (
+  SELECT loan_id, list(variable ORDER BY rank) FILTER (WHERE rank <= 4) AS reasons,
+         list(points ORDER BY rank) FILTER (WHERE rank <= 4) AS lost_points, sum(points) AS total_lost
+  FROM ranked GROUP BY loan_id)
+SELECT s.loan_id, s.model_score, coalesce(n.reasons, []) AS reasons, coalesce(n.lost_points, []) AS lost_points,
+       CAST(coalesce(n.total_lost, 0) AS BIGINT) AS total_lost
+FROM ({CARD_POINTS_SQL}) s LEFT JOIN named n ON n.loan_id = s.loan_id
+"""
