@@ -135,15 +135,24 @@ def test_benchmark_passages_with_edits_are_found(text_spark):
     assert decontaminate.fewest_edits(b"kitten", b"a sitting cat") == 2
 
 
-@pytest.mark.parametrize("size", [100, 400, 1000, 3000])
-def test_benchmark_items_of_any_length_are_found_at_the_edit_limit(size):
-    items = [prose(700 + i, size // 5)[:size - 1] + "e" for i in range(30)]
+@pytest.mark.parametrize("edit", ["replaced", "deleted", "inserted"])
+@pytest.mark.parametrize("size", [10, 11, 17, 60, 200, 300, 1000, 3000])
+def test_benchmark_items_of_any_length_are_found_at_the_edit_limit(size, edit):
+    items = [prose(700 + i, size // 4 + 2)[:size - 1] + "e" for i in range(60 if size < 1000 else 20)]
     edited = [list(t) for t in items]
     for i, text in enumerate(edited):
-        for at in random.Random(i).sample(range(size), size // 10):
-            text[at] = "q"
+        for at in sorted(random.Random(i).sample(range(size), size // 10), reverse=True):
+            text[at:at + 1] = {"replaced": ["q"], "deleted": [], "inserted": ["q", text[at]]}[edit]
     found = decontaminate.Searcher(list(enumerate(items)), 0.1).search(pa.array([f"some {''.join(t)} more" for t in edited]))
-    assert [[m.item for m in own] for own in found] == [[i] for i in range(30)]
+    assert all(i in [m.item for m in own] for i, own in enumerate(found))
+
+
+def test_short_and_very_long_benchmark_items():
+    long = " ".join(f"{random.Random(5).getrandbits(40) * i % (1 << 40):x}" for i in range(1, 100_000))
+    searcher = decontaminate.Searcher([(1, "yes"), (2, long), (3, "no way"), (4, "..."), (5, "")], 0.1)
+    assert searcher.steps.nbytes < 10 << 20
+    texts = ["oh yes", "yesterday eyes", "Yes!", "a no way b", "a " + long + " b", "", None, "noway"]
+    assert [sorted(m.item for m in own) for own in searcher.search(pa.array(texts))] == [[1], [], [1], [3], [2], [], [], []]
 
 
 def test_archives_read_back_and_look_up(text_spark, tmp_path):
