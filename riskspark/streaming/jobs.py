@@ -11,12 +11,9 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskspark.functions.bins import BinSpec
 from riskspark.functions.columns import label_from_dpd
@@ -64,59 +61,34 @@ def encode_stream(spark: SparkSession, source: str, specs: list[BinSpec], lookup
 
 # --- outcome labels -----------------------------------------------------------------
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("inst", T.ArrayType(T.IntegerType())), T.StructField("rec", T.ArrayType(T.LongType())),
-    T.StructField("has_dpd", T.ArrayType(T.BooleanType())), T.StructField("dpd", T.ArrayType(T.IntegerType())),
-    T.StructField("status", T.ArrayType(T.StringType())), T.StructField("batch", T.ArrayType(T.IntegerType())),
-])
 LABEL_SCHEMA = T.StructType([
     T.StructField("loan_id", T.LongType()), T.StructField("installments", T.IntegerType()),
     T.StructField("missed", T.IntegerType()), T.StructField("worst_dpd", T.IntegerType()),
 ])
 
 
-def _latest_installments(key, pdfs, state):
-    """Per loan: keep the winning record of each installment (latest recorded_at,
-    then larger DPD, then larger status, then earlier batch) and emit the loan's
-    current installment count, missed count and worst DPD."""
-    best: dict[int, tuple] = {}
-    if state.exists:
-        inst, rec, has, dpd, status, batch = state.get
-        for i in range(len(inst)):
-            best[inst[i]] = (rec[i], has[i], dpd[i], status[i], -batch[i])
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            has_d = not pd.isna(row.days_past_due)
-            cand = (int(row.rec), bool(has_d), int(row.days_past_due) if has_d else 0,
-                    row.status if isinstance(row.status, str) else "", -int(row.load_batch))
-            cur = best.get(int(row.installment_no))
-            if cur is None or cand > cur:
-                best[int(row.installment_no)] = cand
-    keys = sorted(best)
-    state.update((keys, [best[k][0] for k in keys], [best[k][1] for k in keys], [best[k][2] for k in keys],
-                  [best[k][3] for k in keys], [-best[k][4] for k in keys]))
-    dpds = [best[k][2] for k in keys if best[k][1]]
-    yield pd.DataFrame({
-        "loan_id": [int(key[0])], "installments": np.array([len(keys)], dtype=np.int32),
-        "missed": np.array([sum(1 for k in keys if best[k][3] == "missed")], dtype=np.int32),
-        "worst_dpd": pd.array([max(dpds) if dpds else None], dtype="Int32"),
-    })
+def _loan_outcomes(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Per loan: installment count, missed count and worst DPD over the winning record of each
+    installment (latest recorded_at, then larger DPD, then larger status)."""
+    record = F.struct("recorded_at", "days_past_due", F.lower(F.trim("status")).alias("status"))
+    numbers = range(first, last + 1)
+    kept = rows.groupBy("loan_id").agg(*(F.max(F.when(F.col("installment_no") == i, record)).alias(f"i{i}") for i in numbers))
+    kept = kept.select("loan_id", F.array_compact(F.array(*(f"i{i}" for i in numbers))).alias("records"))
+    return kept.select("loan_id", F.size("records").alias("installments"),
+                       F.size(F.filter("records", lambda r: r["status"] == "missed")).alias("missed"),
+                       F.array_max("records.days_past_due").alias("worst_dpd"))
 
 
 def outcome_label_stream(spark: SparkSession, source: str, out_dir: str, first: int = 1, last: int = 12,
                          max_files: int | None = None) -> None:
     """Maintain per-loan worst delinquency from streaming repayment records.
 
-    State is kept per loan (at most ``last - first + 1`` installments), so late
+    The stream's aggregation state holds each loan's winning record of every installment, so late
     records - by any delay - and corrections are applied exactly; no watermark
     drops them. Each micro-batch writes the loans it changed to ``updates/batch=<id>``.
     """
     stream = read_stream(spark, source, REPAYMENTS, max_files)
-    rows = stream.filter(F.col("installment_no").between(first, last)).select(
-        "loan_id", "installment_no", F.unix_micros("recorded_at").alias("rec"), "days_past_due",
-        F.lower(F.trim("status")).alias("status"), "load_batch")
-    updates = rows.groupBy("loan_id").applyInPandasWithState(
-        _latest_installments, LABEL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    updates = _loan_outcomes(stream.filter(F.col("installment_no").between(first, last)), first, last)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")

@@ -74,6 +74,14 @@ def test_outcome_label_stream_restart_matches_batch(spark, tmp_path):
     assert by_id[1]["worst_dpd"] == 45 and by_id[4]["installments"] == 0 and by_id[4]["label"] is None
 
 
+def test_loan_outcomes_are_kept_without_a_python_call_for_each_loan(spark):
+    raw = _made_up_repayments(spark)
+    found = J._loan_outcomes(raw.where("installment_no <= 12"), 1, 12)
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
+    want = R.outcome_labels(raw.select("loan_id").distinct(), R.latest_records(raw)).drop("label")
+    assert sorted(found.collect()) == sorted(want.collect())
+
+
 def test_repeated_compaction_keeps_the_table(spark, tmp_path):
     raw = _made_up_repayments(spark)
     table = str(tmp_path / "merge")
