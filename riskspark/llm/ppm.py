@@ -32,6 +32,8 @@ from riskspark.session import job_dir
 TEXT_BLOCK = 16 << 20
 #: Bytes of text whose grams are in memory at once.
 PIECE_BYTES = 1 << 19
+#: Lists of counted grams that may wait to be added up.
+WAITING = 12
 _BLANK, _END = 32, 255  # after a word, and after a text; UTF-8 has no byte 255
 #: Bytes before a byte that predict it, and those that name a part of the trie.
 ORDER, TOP = 5, 3
@@ -87,6 +89,15 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
+def add_up(ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids, ascending, and the sum of each one's counts."""
+    ids, counts = np.concatenate(ids), np.concatenate(counts)
+    order = np.argsort(ids, kind="stable")
+    ids, counts = ids[order], counts[order]
+    first = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+    return ids[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def build_trie(grams: np.ndarray, counts: np.ndarray, shorter: list[Level], order: int) -> list[Level]:
     """``shorter``, the levels of the first contexts, and those up to ``order`` bytes from the counts of longer grams."""
     levels = list(shorter)
@@ -161,7 +172,7 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(number)).cast("int"))
 
     def count(table: pa.Table) -> pa.Table:
-        found, n = ([], []), ([], [])
+        found, n = [[], []], [[], []]
         offsets, data = buffers(table["text"])
         learned = ~table["held_out"].to_numpy()
         for a, b in blocks(offsets, PIECE_BYTES):
@@ -175,10 +186,12 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
                     ids_of, times = np.unique(part, return_counts=True)
                     found[kind].append(ids_of)
                     n[kind].append(times * weight)
+                if len(found[kind]) >= WAITING:
+                    found[kind], n[kind] = ([x] for x in add_up(found[kind], n[kind]))
         out = []
         for kind in (0, 1):
-            ids, which = np.unique(np.concatenate(found[kind]), return_inverse=True)
-            out.append((np.full(len(ids), kind == 1), ids, np.bincount(which, np.concatenate(n[kind]), len(ids)).astype(np.int64)))
+            ids, times = add_up(found[kind], n[kind])
+            out.append((np.full(len(ids), kind == 1), ids, times))
         spelling, ids, times = (np.concatenate(x) for x in zip(*out))
         return pa.table({"block": pa.array(np.full(len(ids), table["block"][0].as_py(), np.int32)),
                          "spelling": pa.array(spelling), "id": pa.array(ids), "n": pa.array(times)})
