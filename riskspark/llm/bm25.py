@@ -14,6 +14,8 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset
+import pyarrow.fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from riskspark.session import job_dir
 K1, B = 1.2, 0.75
 #: Text bytes of a shard, on average, and documents of an index block.
 SHARD_BYTES, BLOCK_DOCS = 16 << 20, 64
+#: Queries in memory at once.
+QUERY_ROWS = 1024
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,27 +129,30 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id",
     mean_length = max((counts.agg(F.sum("words")).first()[0] or 0) / max(count, 1), 1e-9)
     found = F.sum("n").over(Window.partitionBy("term"))
     weights = counts.where("n > 0").select("shard", "term", F.log(1 + (count - found + 0.5) / (found + 0.5)).alias("idf"))
-    # every shard answers every query
-    spread = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "query", "text")
+    # every shard answers every query, and reads them from one stored copy
+    asked.write.parquet(f"{folder}-queries")
+    stored = f"{folder}-queries" if "://" in folder else f"file://{folder.removeprefix('file:')}-queries"
     both = rows.select("shard", F.lit(0).alias("kind"), "key", "text", F.lit(None).cast("double").alias("idf")).union(
         weights.select("shard", F.lit(1), "term", F.lit(None).cast("string"), "idf"))
 
-    def search(index: pa.Table, asked: pa.Table) -> pa.Table:
+    def search(index: pa.Table) -> pa.Table:
         kind = index["kind"].to_numpy()
         own, words = index.filter(pa.array(kind == 0)), index.filter(pa.array(kind == 1))
         known, idf = words["key"].to_numpy().view(np.uint64), words["idf"].to_numpy()
         order = np.argsort(known)
         shard = Shard(own["text"], known[order], idf[order], mean_length)
         keys, out = own["key"].to_numpy(zero_copy_only=False), []
-        text, term, _, _ = _terms(asked["text"])
-        cuts = np.searchsorted(text, np.arange(len(asked) + 1))
-        for i, query in enumerate(asked["query"].to_pylist()):
-            docs, scores = shard.search(term[cuts[i]:cuts[i + 1]], k)
-            best = np.lexsort((keys[docs], -np.round(scores, 9)))[:k]
-            out.append((np.full(len(best), query if query is not None else -1), keys[docs[best]], np.round(scores[best], 9)))
+        system, path = pa.fs.FileSystem.from_uri(stored)
+        for asked in pa.dataset.dataset(path, filesystem=system, format="parquet").to_batches(batch_size=QUERY_ROWS):
+            text, term, _, _ = _terms(asked["text"])
+            cuts = np.searchsorted(text, np.arange(len(asked) + 1))
+            for i, query in enumerate(asked["query"].to_pylist()):
+                docs, scores = shard.search(term[cuts[i]:cuts[i + 1]], k)
+                best = np.lexsort((keys[docs], -np.round(scores, 9)))[:k]
+                out.append((np.full(len(best), query if query is not None else -1), keys[docs[best]], np.round(scores[best], 9)))
         query, doc, score = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [])
         return pa.table({"query": pa.array(query, pa.int64()), "doc": pa.array(doc, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    hits = both.groupBy("shard").cogroup(spread.groupBy("shard")).applyInArrow(search, "query long, doc long, score double")
+    hits = both.groupBy("shard").applyInArrow(search, "query long, doc long, score double")
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc"))
     return hits.withColumn("rank", place).where(F.col("rank") <= k).select("query", "rank", "doc", "score")

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -239,3 +240,18 @@ def test_search_equals_a_full_scan(text_spark):
     for r in bm25.top_k(docs, docs.where("doc_id % 50 = 0")).orderBy("query", "rank").collect():
         found.setdefault(r.query, []).append(r.doc)
     assert found == {q: d for q, d in want.items() if d}
+
+
+def test_search_does_not_copy_the_queries_to_every_shard(text_spark, monkeypatch):
+    docs = frame(text_spark, [prose(i, 5 + i % 60) for i in range(200)])
+    whole = bm25.top_k(docs, docs.where("doc_id % 50 = 0"))
+    monkeypatch.setattr(bm25, "SHARD_BYTES", 4096)
+    dealt = bm25.top_k(docs, docs.where("doc_id % 50 = 0"))
+    assert "Generate" not in dealt._jdf.queryExecution().toString()
+    assert sorted(dealt.collect()) == sorted(whole.collect())
+
+
+def test_counts_of_a_block_are_added_up_while_it_is_read():
+    ids, counts = ppm.add_up([np.array([5, -1, 5]), np.array([], np.int64), np.array([7, -1])], [np.array([1, 2, 3]), np.array([], np.int64), np.array([0, 4])])
+    assert ids.tolist() == [-1, 5, 7] and counts.tolist() == [6, 4, 0]
+    assert len(ppm.add_up([np.array([], np.int64)], [np.array([], np.int64)])[0]) == 0
