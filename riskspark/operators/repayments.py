@@ -4,7 +4,7 @@ Servicing delivers some records twice and corrects others later. The record kept
 for an installment is the latest by ``recorded_at``; ties go to the larger days
 past due (NULL lowest), then the larger normalised status, then the earlier load
 batch, and finally the larger amount paid, paid time, amount due, due date and
-branch. The choice is a ``max_by`` aggregate per ``(loan_id, installment_no)``:
+branch. The choice is a ``max`` aggregate per ``(loan_id, installment_no)``:
 keys hold a handful of versions each, partial aggregation runs before the shuffle,
 and the result never depends on delivery order or partitioning.
 """
@@ -34,17 +34,10 @@ def invalid_reason(df_status: Column | None = None) -> Column:
             .when(st.isNull() | ~st.isin(*STATUSES), F.lit("unknown status")))
 
 
-def precedence(status: Column | None = None) -> Column:
-    """Sort key of a record version: larger wins."""
-    st = status if status is not None else F.col("status")
-    dpd = F.col("days_past_due")
-    paid, paid_at = F.col("amount_paid"), F.col("paid_at")
-    return F.struct(F.col("recorded_at").alias("r"), dpd.isNotNull().alias("h"),
-                    F.coalesce(dpd, F.lit(0)).alias("d"), F.coalesce(st, F.lit("")).alias("s"),
-                    (-F.col("load_batch")).alias("b"),
-                    paid.isNotNull().alias("hp"), F.coalesce(paid, F.lit(0.0)).alias("p"),
-                    paid_at.isNotNull().alias("ht"), F.coalesce(F.unix_micros(paid_at), F.lit(0)).alias("t"),
-                    F.col("amount_due").alias("a"), F.col("due_date").alias("u"), F.col("branch_id").alias("k"))
+def precedence() -> Column:
+    """Sort key of a record version, made of all its columns: larger wins, NULL is lowest."""
+    return F.struct("recorded_at", "days_past_due", "status", (-F.col("load_batch")).alias("load_batch"), "amount_paid", "paid_at",
+                    "amount_due", "due_date", "branch_id")
 
 
 def latest_per_installment(df: DataFrame, columns: list[str], with_versions: bool = False) -> DataFrame:
@@ -53,12 +46,12 @@ def latest_per_installment(df: DataFrame, columns: list[str], with_versions: boo
     ``df`` must carry a normalised ``status``. With ``with_versions`` adds the
     number of distinct records delivered for the installment.
     """
-    rec = F.struct(*[F.col(c) for c in columns])
-    aggs = [F.max_by(rec, precedence()).alias("_w")]
+    # the sort key holds the whole record, so nothing else travels with it
+    aggs = [F.max(precedence()).alias("_w")]
     if with_versions:
         aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("versions"))
     out = df.groupBy(*KEY).agg(*aggs)
-    cols = [F.col(f"_w.{c}").alias(c) for c in columns if c not in KEY]
+    cols = [(-F.col("_w.load_batch") if c == "load_batch" else F.col(f"_w.{c}")).alias(c) for c in columns if c not in KEY]
     extra = [F.col("versions").cast(T.IntegerType())] if with_versions else []
     return out.select(*KEY, *cols, *extra)
 

@@ -82,6 +82,13 @@ def test_loan_outcomes_are_kept_without_a_python_call_for_each_loan(spark):
     assert sorted(found.collect()) == sorted(want.collect())
 
 
+def test_choosing_the_latest_record_moves_each_value_once(spark):
+    found = R.latest_per_installment(_made_up_repayments(spark), R.CURATED + ["load_batch"])
+    assert "max_by" not in found._jdf.queryExecution().toString()
+    assert {(r.loan_id, r.installment_no): (r.days_past_due, r.load_batch) for r in found.collect()} == {
+        (1, 1): (0, 3), (1, 2): (45, 2), (2, 1): (3, 2), (2, 2): (None, 4), (2, 3): (20, 4), (3, 1): (15, 5)}
+
+
 def test_repeated_compaction_keeps_the_table(spark, tmp_path):
     raw = _made_up_repayments(spark)
     table = str(tmp_path / "merge")
