@@ -18,6 +18,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS = "_rows"  # how many equal rows a row stands for
+
+
+def equal_rows(data: DataFrame, label: str, features: list[str]) -> DataFrame:
+    """Each distinct row of the label and ``features`` once, with its number in ``ROWS``.
+
+    Binned features have few distinct values, so fits on this table cost far less than on all rows.
+    """
+    return data.groupBy(label, *features).agg(F.count(F.lit(1)).alias(ROWS))
+
 
 @dataclass
 class LogitFit:
@@ -84,17 +94,18 @@ def _partition_stats(columns: list[str], label: str, models: dict[str, tuple[lis
             if pdf.empty:
                 continue
             y = pdf[label].to_numpy(dtype=np.float64)
+            r = pdf[ROWS].to_numpy(dtype=np.float64) if ROWS in pdf else np.ones(len(y))
             x_all = pdf[columns].to_numpy(dtype=np.float64) if columns else np.zeros((len(pdf), 0))
             for name, (idx, beta) in models.items():
                 x = np.column_stack([np.ones(len(y)), x_all[:, idx]]) if idx else np.ones((len(y), 1))
                 b = np.asarray(beta, dtype=np.float64)
                 eta = x @ b
                 p = 0.5 * (1.0 + np.tanh(0.5 * eta))  # stable logistic
-                w = p * (1.0 - p)
-                g = x.T @ (y - p)
+                w = r * p * (1.0 - p)
+                g = x.T @ (r * (y - p))
                 h = (x * w[:, None]).T @ x
-                ll = float(np.sum(y * eta - np.logaddexp(0.0, eta)))
-                vec = np.concatenate([g, h.ravel(), [ll, float(len(y))]])
+                ll = float(np.sum(r * (y * eta - np.logaddexp(0.0, eta))))
+                vec = np.concatenate([g, h.ravel(), [ll, float(r.sum())]])
                 acc[name] = acc[name] + vec if name in acc else vec
         if not acc:
             return
@@ -123,8 +134,8 @@ def fit_many(data: DataFrame, label: str, models: dict[str, list[str]],
              tol: float = 1e-8) -> dict[str, LogitFit]:
     """Fit every model (a feature list each, intercept added) on ``data``.
 
-    ``data`` holds the 0/1 label and NULL-free double features; cache it when
-    fitting repeatedly. ``start`` gives warm-start coefficients by feature name
+    ``data`` holds the 0/1 label and NULL-free double features, and may come from
+    :func:`equal_rows`; cache it when fitting repeatedly. ``start`` gives warm-start coefficients by feature name
     (``const`` for the intercept). Models whose Hessian becomes singular are
     returned with ``singular=True``; models still moving after ``max_iter``
     iterations with ``converged=False``.
@@ -139,7 +150,7 @@ def fit_many(data: DataFrame, label: str, models: dict[str, list[str]],
     prev_beta: dict[str, np.ndarray] = {}
     done: dict[str, LogitFit] = {}
     active = set(models)
-    data = data.select(label, *columns)
+    data = data.select(label, *columns, *[c for c in data.columns if c == ROWS])
     for it in range(1, max_iter + 1):
         if not active:
             break

@@ -17,13 +17,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.operators.logit import LogitFit, fit_many, predict_column
+from riskspark.operators.logit import LogitFit, equal_rows, fit_many, predict_column
 
 CRITERIA = {"aic": -1.0, "bic": -1.0, "prsquared": 1.0, "auc": 1.0, "ks": 1.0}  # +1: larger is better
 RANK_CRITERIA = ("auc", "ks")
+PARTITION_ROWS = 100_000
 
 
 def rank_scores(data: DataFrame, label: str, fits: dict[str, LogitFit], criterion: str) -> dict[str, float]:
@@ -164,6 +166,18 @@ def select(data: DataFrame, label: str, candidates: list[str], start_features: l
     """
     if criterion not in CRITERIA:
         raise ValueError(f"unknown criterion {criterion}")
+    if criterion in RANK_CRITERIA:  # ranks every row by itself
+        return _search(data, label, candidates, start_features, criterion, direction, max_rounds, pvalue)
+    counted = equal_rows(data, label, sorted({*candidates, *(start_features or [])})).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # each fit makes many passes, so a few distinct rows should not lie in many partitions
+        return _search(counted.coalesce(counted.count() // PARTITION_ROWS + 1), label, candidates, start_features, criterion, direction, max_rounds, pvalue)
+    finally:
+        counted.unpersist()
+
+
+def _search(data: DataFrame, label: str, candidates: list[str], start_features: list[str] | None, criterion: str,
+            direction: str, max_rounds: int, pvalue: float) -> tuple[list[str], list[dict], LogitFit | None]:
     null_ll = None
     if criterion == "prsquared":
         null_ll = fit_many(data, label, {"null": []})["null"].loglik

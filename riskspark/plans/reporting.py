@@ -186,16 +186,17 @@ def scorecard_development(spark: SparkSession, data_dir: str, missing_limit: flo
     dev = rows.filter(F.col("cohort") == "dev")
     oot = rows.filter(F.col("cohort") == "oot")
     feats = SEARCH_NUMERIC + SEARCH_CATEGORICAL
-    miss = P.missing_rate(dev, feats, missing_limit)
-    mode = P.mode_rate(dev, feats, mode_limit)
+    # small tables that are read now and written into the package later
+    miss = P.missing_rate(dev, feats, missing_limit).persist()
+    mode = P.mode_rate(dev, feats, mode_limit).persist()
     dropped = {r["feature"] for r in miss.filter("dropped").collect()} | \
               {r["feature"] for r in mode.filter("dropped").collect()}
     numeric = [f for f in SEARCH_NUMERIC if f not in dropped]
     categorical = [f for f in SEARCH_CATEGORICAL if f not in dropped]
-    bins = BS.monotonic_choice(BS.search(BS.histogram(dev, numeric, categorical, SEARCH_SPECIALS)))
+    bins = BS.monotonic_choice(BS.search(BS.histogram(dev, numeric, categorical, SEARCH_SPECIALS))).persist()
     specs = _specs_from_bins(collect_small(bins, 100_000, "fitted bins"))
-    stab = W.bin_stability(dev, oot, "label", specs)
-    screen = W.iv_psi_summary(stab, iv_min, psi_max, [s.variable for s in specs])
+    stab = W.bin_stability(dev, oot, "label", specs).persist()
+    screen = W.iv_psi_summary(stab, iv_min, psi_max, [s.variable for s in specs]).persist()
     screen_rows = screen.collect()
     keep = [r["variable"] for r in screen_rows if not r["dropped"]]
     iv = {r["variable"]: r["train_total_iv"] or 0.0 for r in screen_rows}
@@ -237,7 +238,6 @@ def scorecard_development(spark: SparkSession, data_dir: str, missing_limit: flo
         "points_card": card, "performance": perf,
     }
     write_named_tables(package, root)
-    enc.unpersist()
-    woe.unpersist()
-    card.unpersist()
+    for kept in (miss, mode, bins, screen, stab, enc, woe, card):
+        kept.unpersist()
     return spark.read.parquet(f"{root}/points_card")

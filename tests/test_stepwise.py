@@ -102,3 +102,17 @@ def test_stepwise_select_matches_brute_force(spark, criterion):
     assert "f_negative" not in feats
     actions = {t["action"] for t in trace}
     assert actions == ({"add", "remove", "prune"} if criterion == "aic" else {"add"})
+
+
+def test_equal_rows_are_fitted_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 3, (4000, 2)).astype(float)
+    y = (rng.random(4000) < 1 / (1 + np.exp(1 - x[:, 0] - 0.5 * x[:, 1]))).astype(int)
+    data = spark.createDataFrame([(int(t), *map(float, r)) for t, r in zip(y, x)], "label int, a double, b double")
+    fit_many, seen = SW.fit_many, []
+    monkeypatch.setattr(SW, "fit_many", lambda rows, *a, **k: seen.append((rows.count(), rows.rdd.getNumPartitions())) or fit_many(rows, *a, **k))
+    selected, _, fit = SW.select(data, "label", ["a", "b"])
+    coef, loglik, _ = _newton(x[:, [("a", "b").index(f) for f in selected]], y)
+    assert sorted(selected) == ["a", "b"] and fit.n == 4000
+    assert fit.coef == pytest.approx(coef) and fit.loglik == pytest.approx(loglik)
+    assert set(seen) == {(18, 1)}  # two labels, three values of each feature
