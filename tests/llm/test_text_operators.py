@@ -251,6 +251,27 @@ def test_search_does_not_copy_the_queries_to_every_shard(text_spark, monkeypatch
     assert sorted(dealt.collect()) == sorted(whole.collect())
 
 
+def test_a_shard_leaves_out_documents_that_cannot_be_among_the_best():
+    texts = pa.array([prose(i, 5 + i % 60) for i in range(300)])
+    _, terms, _, _ = bm25._terms(texts)
+    known = np.unique(terms)
+    shard = bm25.Shard(texts, known, np.linspace(1, 3, len(known)), 30.0)
+    asked = np.unique(bm25._terms(texts[7:8])[1])
+    _, docs, scores = shard.search(np.zeros(len(asked), np.int64), asked, np.zeros(1), 300)
+    best = np.argsort(-scores)
+    for least, k, want in ((0.0, 10, 10), (scores[best[3]], 10, 4)):
+        _, found, _ = shard.search(np.zeros(len(asked), np.int64), asked, np.array([least]), k)
+        assert sorted(found) == sorted(docs[best[:want]])
+
+
+def test_search_keeps_the_best_from_shard_to_shard_and_answers_with_missing_keys(text_spark, monkeypatch):
+    monkeypatch.setattr(bm25, "SHARD_BYTES", 256)
+    monkeypatch.setattr(bm25, "GROUPS", 2)
+    docs = frame(text_spark, [prose(i % 90, 20) for i in range(300)]).selectExpr("IF(doc_id = 90, NULL, doc_id) AS doc_id", "text")
+    found = bm25.top_k(docs, docs.where("doc_id = 0"), k=4).orderBy("rank").collect()
+    assert [r.doc for r in found] == [None, 0, 180, 270] and len({r.score for r in found}) == 1
+
+
 def test_counts_of_a_block_are_added_up_while_it_is_read():
     ids, counts = ppm.add_up([np.array([5, -1, 5]), np.array([], np.int64), np.array([7, -1])], [np.array([1, 2, 3]), np.array([], np.int64), np.array([0, 4])])
     assert ids.tolist() == [-1, 5, 7] and counts.tolist() == [6, 4, 0]
