@@ -21,18 +21,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.llm import packedids
+from riskspark.llm.textbytes import blocks, buffers
 
 WRITTEN = "part int, file string, documents long, ids long"
 DOCUMENT = "doc_id long, start long, ids binary"
 BATCH_CHARS = 1 << 20
 CHUNK_IDS = packedids.BLOCK << 10
-MOST_WORDS = 500_000  # remembered by a worker, which then starts anew
+WORD_BYTES = 4 << 20  # of text whose words are looked up together
+MOST_WORDS = 1_000_000  # remembered by a worker, which then starts anew
+NEW_WORDS = 10_000  # encoded together
 SLICE = re.compile(rf"(?s).{{1,{BATCH_CHARS}}}[^ \t\n\r\v\f]*")  # of a long text, up to a blank
 
 
@@ -44,16 +48,42 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-class _Words(dict):
-    """Ids of each word, encoded when it is first looked up."""
+class _Words:
+    """Ids of all words met so far; those of word ``i`` are ``ids[starts[i]:starts[i + 1]]``."""
 
     def __init__(self, tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> list[int]:
-        self[word] = ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.starts, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        sizes, ids = [], []
+        for i in range(0, len(words), NEW_WORDS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[i:i + NEW_WORDS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        if words:
+            self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes)))
+            self.ids = np.concatenate([self.ids, *ids])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; only words that are new are encoded."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.numbers) > MOST_WORDS:
+            self._forget()
+        self._learn([w for w in distinct if w not in self.numbers])
+        number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        first, sizes = self.starts[number], self.starts[number + 1] - self.starts[number]
+        ends = np.cumsum(sizes)
+        place = np.repeat(first - ends + sizes, sizes)
+        place += np.arange(len(place))
+        bounds = split.offsets.to_numpy()
+        return np.split(self.ids[place], np.append(0, ends)[bounds[1:-1] - bounds[0]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -61,10 +91,10 @@ def _known_words(definition: str) -> _Words:
     return _Words(_tokenizer(definition))
 
 
-def _whole(texts: list[str], definition: str) -> Iterator[np.ndarray]:
+def _whole(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """Ids of each text; texts are encoded together until they hold ``BATCH_CHARS`` characters."""
     tokenizer, waiting, chars = _tokenizer(definition), [], 0
-    for text in [*texts, None]:
+    for text in [*texts.to_pylist(), None]:
         if text is None or chars >= BATCH_CHARS:
             yield from (np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(waiting, add_special_tokens=False))
             waiting, chars = [], 0
@@ -73,17 +103,14 @@ def _whole(texts: list[str], definition: str) -> Iterator[np.ndarray]:
             chars += len(text)
 
 
-def _by_word(texts: list[str], definition: str) -> Iterator[np.ndarray]:
+def _by_word(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """The same for a tokenizer that drops blanks: each distinct word is encoded once and then looked up."""
-    known = _known_words(definition)
-    for text in texts:
-        parts = []
-        for piece in SLICE.finditer(text):
-            ids = map(known.__getitem__, piece.group().encode().split())
-            parts.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
-            if len(known) > MOST_WORDS:
-                known.clear()
-        yield np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+    known, (offsets, _) = _known_words(definition), buffers(texts)
+    for a, b in blocks(offsets, WORD_BYTES):
+        if offsets[b] - offsets[a] > WORD_BYTES:  # one long text
+            yield np.concatenate([known.encode(pa.array([piece.group()]))[0] for piece in SLICE.finditer(texts[a].as_py())])
+        else:
+            yield from known.encode(texts.slice(a, b - a))
 
 
 class _FileWriter:
@@ -146,7 +173,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         for batch in batches:
             keys = batch.column(0).to_pylist()
             encode = _by_word if drops_blanks else _whole
-            for key, ids in zip(keys, encode(batch.column(1).to_pylist(), definition.value)):
+            for key, ids in zip(keys, encode(batch.column(1), definition.value)):
                 writer = writer or _FileWriter(folder)
                 writer.add(key, np.append(ids, np.uint32(end_id)))
         if writer:

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,3 +53,24 @@ def test_no_documents_give_no_files(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = TF.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "files"), path, end_id=1)
     assert files.count() == 0 and TF.read_token_files(files).count() == 0
+
+
+def test_new_words_are_encoded_together_and_known_ones_looked_up(monkeypatch):
+    from types import SimpleNamespace
+
+    class Letters:  # gives each letter its code point
+        asked = []
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            self.asked.append(sorted(words))
+            return [SimpleNamespace(ids=list(map(ord, w))) for w in words]
+
+    def encode(texts):
+        return ["".join(map(chr, ids)) for ids in words.encode(pa.array(texts))]
+
+    words = TF._Words(Letters())
+    assert encode(["ab c ab", "", "c\nd"]) == ["abcab", "", "cd"]
+    assert encode(["d e", "ab"]) == ["de", "ab"]
+    assert [[w for w in own if w] for own in Letters.asked] == [["ab", "c", "d"], ["e"]]
+    monkeypatch.setattr(TF, "MOST_WORDS", 2)
+    assert encode(["e ab"]) == ["eab"] and Letters.asked[-1] == ["ab", "e"]
