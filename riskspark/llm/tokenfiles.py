@@ -73,7 +73,7 @@ class _Words:
         """Ids of each text; only words that are new are encoded."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         if len(self.numbers) > MOST_WORDS:
             self._forget()
         self._learn([w for w in distinct if w not in self.numbers])
