@@ -129,7 +129,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as files of token ids and read back: each one's place, length and checksum."""
     folder = job_dir(spark, "token_files", uuid.uuid4().hex)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    files = tokenfiles.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT, drops_blanks=True)
+    files = tokenfiles.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT,
+                                         drops_blanks=True, plain_words=True)
     return tokenfiles.read_token_files(files).select(
         "doc_id", "start", F.expr("CAST(octet_length(ids) / 4 AS BIGINT) AS n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

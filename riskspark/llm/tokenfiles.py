@@ -37,6 +37,9 @@ CHUNK_IDS = packedids.BLOCK << 10
 WORD_BYTES = 4 << 20  # of text whose words are looked up together
 MOST_WORDS = 1_000_000  # remembered by a worker, which then starts anew
 NEW_WORDS = 10_000  # encoded together
+LINE_WORDS = 100  # of letters only, encoded as one text
+BEFORE_PUNCTUATION = r"([a-zÀ-ÖØ-öø-įı-ɏ])([!-/:-@\[-`{-~])"  # without İ, whose small form ends with a mark
+COMBINING = r"[\x{300}-\x{36f}]"  # some make one character with a small letter but not with its capital
 SLICE = re.compile(rf"(?s).{{1,{BATCH_CHARS}}}[^ \t\n\r\v\f]*")  # of a long text, up to a blank
 
 
@@ -49,29 +52,54 @@ def _tokenizer(definition: str):
 
 
 class _Words:
-    """Ids of all words met so far; those of word ``i`` are ``ids[starts[i]:starts[i + 1]]``."""
+    """Ids of all words met so far; those of word ``i`` are ``ids[starts[i]:starts[i + 1]]``.
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    With ``plain``, words that differ only in case or in the punctuation behind them share what is encoded.
+    """
+
+    def __init__(self, tokenizer, plain: bool = False):
+        self.tokenizer, self.plain = tokenizer, plain
+        if plain:
+            special = [re.escape(t.content.lower()) for t in tokenizer.get_added_tokens_decoder().values()]
+            self.kept = "|".join([COMBINING, *special])
         self._forget()
 
     def _forget(self) -> None:
         self.numbers, self.starts, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """Texts in small letters with a blank before punctuation, unless that might change their ids."""
+        small = pc.ascii_lower(texts)
+        return pc.if_else(pc.match_substring_regex(small, self.kept), texts,
+                          pc.replace_substring_regex(small, BEFORE_PUNCTUATION, r"\1 \2"))
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each word, ids of all words)."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(itertools.chain.from_iterable(found), np.uint32)
+
+    def _encoded_lines(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for words of letters only: lines of many words take half the time of single words."""
+        lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(w) for w in lines], add_special_tokens=False)):
+            sizes = np.bincount(found.word_ids)
+            # a letter may become a letter and a mark, which the tokenizer takes for two words
+            yield (sizes, np.array(found.ids, np.uint32)) if len(sizes) == len(line) else self._encoded(line)
+
     def _learn(self, words: list[str]) -> None:
-        sizes, ids = [], []
-        for i in range(0, len(words), NEW_WORDS):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[i:i + NEW_WORDS], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
-        if words:
-            self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        letters = [w for w in words if w.isalpha()] if self.plain else []
+        others = [w for w in words if not w.isalpha()] if self.plain else words
+        found = [f for i in range(0, len(letters), NEW_WORDS) for f in self._encoded_lines(letters[i:i + NEW_WORDS])]
+        found += [self._encoded(others[i:i + NEW_WORDS]) for i in range(0, len(others), NEW_WORDS)]
+        if found:
+            sizes, ids = zip(*found)
+            self.numbers.update(zip(letters + others, range(len(self.numbers), len(self.numbers) + len(words))))
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes)))
             self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; only words that are new are encoded."""
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(self._folded(texts) if self.plain else texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         if len(self.numbers) > MOST_WORDS:
@@ -87,8 +115,8 @@ class _Words:
 
 
 @functools.lru_cache(maxsize=2)
-def _known_words(definition: str) -> _Words:
-    return _Words(_tokenizer(definition))
+def _known_words(definition: str, plain: bool) -> _Words:
+    return _Words(_tokenizer(definition), plain)
 
 
 def _whole(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
@@ -103,9 +131,9 @@ def _whole(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
             chars += len(text)
 
 
-def _by_word(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
+def _by_word(texts: pa.Array, definition: str, plain: bool) -> Iterator[np.ndarray]:
     """The same for a tokenizer that drops blanks: each distinct word is encoded once and then looked up."""
-    known, (offsets, _) = _known_words(definition), buffers(texts)
+    known, (offsets, _) = _known_words(definition, plain), buffers(texts)
     for a, b in blocks(offsets, WORD_BYTES):
         if offsets[b] - offsets[a] > WORD_BYTES:  # one long text
             yield np.concatenate([known.encode(pa.array([piece.group()]))[0] for piece in SLICE.finditer(texts[a].as_py())])
@@ -151,10 +179,12 @@ class _FileWriter:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text",
-                      drops_blanks: bool = False) -> DataFrame:
+                      drops_blanks: bool = False, plain_words: bool = False) -> DataFrame:
     """Tokenise all texts with the ``tokenizers`` definition in the file ``tokenizer``, put ``end_id`` behind
     each, and write them below ``folder``. ``drops_blanks`` says that the tokenizer splits texts at white space and
-    gives no ids for it; then each word is encoded once instead of each text, with the same result.
+    gives no ids for it; then each word is encoded once instead of each text, with the same result. ``plain_words``
+    says that it also ignores case, splits letters from punctuation behind them, and takes a run of letters for one
+    word; then fewer words are encoded.
 
     Returns the directory: ``file, documents, ids, start`` with the number of ids in all files before it. A null
     text counts as empty. Null keys come first; rows with equal keys stand side by side. An empty table gives
@@ -172,7 +202,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         writer = None
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            encode = _by_word if drops_blanks else _whole
+            encode = functools.partial(_by_word, plain=plain_words) if drops_blanks else _whole
             for key, ids in zip(keys, encode(batch.column(1), definition.value)):
                 writer = writer or _FileWriter(folder)
                 writer.add(key, np.append(ids, np.uint32(end_id)))

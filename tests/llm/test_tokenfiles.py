@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from riskspark.llm import packedids as P
@@ -74,3 +74,28 @@ def test_new_words_are_encoded_together_and_known_ones_looked_up(monkeypatch):
     assert [[w for w in own if w] for own in Letters.asked] == [["ab", "c", "d"], ["e"]]
     monkeypatch.setattr(TF, "MOST_WORDS", 2)
     assert encode(["e ab"]) == ["eab"] and Letters.asked[-1] == ["ab", "e"]
+
+
+@pytest.fixture(scope="module")
+def definition():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        return source.read()
+
+
+PARTS = st.sampled_from([*"aTtsHjKİßÖöǅΣςªº²½×÷_'\u2019.,-!<>|«»1٣ \n\t\u00a0\u2028\x1c\x85\u0300\u0308\u030c\u0327\u0331\u0338\u0345語한ᄀ\u1161\u0958\u200d😀",
+                         "<|endoftext|>", "<|ENDOFTEXT|>", "'LL", "'s", "word", "Word", "the"])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(PARTS, max_size=12).map("".join), min_size=1, max_size=5))
+@example(["\u0130, T\u0308 t\u0308. <|ENDOFTEXT|> a<|endoftext|>,"])
+def test_plain_words_give_the_ids_of_whole_texts(definition, texts):
+    got = TF._by_word(pa.array(texts), definition, plain=True)
+    assert [ids.tolist() for ids in got] == [ids.tolist() for ids in TF._whole(pa.array(texts), definition)]
+
+
+def test_case_and_punctuation_make_no_new_words(definition):
+    words = TF._Words(TF._tokenizer(definition), plain=True)
+    first, second = words.encode(pa.array(["Sample, sample. SAMPLE", "sample!"]))
+    assert sorted(words.numbers) == ["!", ",", ".", "sample"]
+    assert len(first) == 5 and second[0] == first[0] == first[2] == first[4]
